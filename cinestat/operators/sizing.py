@@ -1,0 +1,23 @@
+"""Size checks that guard broadcasts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows below which a side is small enough to broadcast to every task.
+BROADCAST_ROWS = 2_000_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast hint only when the row count is proven small.
+
+    Beyond the bound the plain frame is returned and Spark shuffles both sides
+    (adaptive execution still splits skewed partitions).
+    """
+    return F.broadcast(df) if row_count_at_most(df, limit) else df
