@@ -59,21 +59,27 @@ class TableStore:
     def table_path(self, name: str, run_id: str) -> str:
         return f"{self.root}/{name}/run={run_id}"
 
+    def stage(self, name: str, df: DataFrame, run_id: str) -> tuple[str, int, str, str]:
+        """Write one table of a run (not yet visible to readers)."""
+        path = self.table_path(name, run_id)
+        df.write.mode("errorifexists").parquet(path)
+        count = self.spark.read.parquet(path).count()
+        return (name, count, path, run_id)
+
+    def commit(self, rows: list[tuple[str, int, str, str]], run_id: str) -> DataFrame:
+        """Publish staged tables by writing the run's manifest."""
+        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.mode("errorifexists").json(f"{self.manifest_path}/run={run_id}")
+        return manifest
+
     def write(self, tables: dict[str, DataFrame], run_id: str | None = None) -> DataFrame:
         """Write all tables of one run, then commit the run's manifest.
 
         Returns the committed manifest rows (table_name, row_count, path, run_id).
         """
         run_id = run_id or new_run_id()
-        rows = []
-        for name, df in tables.items():
-            path = self.table_path(name, run_id)
-            df.write.mode("errorifexists").parquet(path)
-            count = self.spark.read.parquet(path).count()
-            rows.append((name, count, path, run_id))
-        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.mode("errorifexists").json(f"{self.manifest_path}/run={run_id}")
-        return manifest
+        rows = [self.stage(name, df, run_id) for name, df in tables.items()]
+        return self.commit(rows, run_id)
 
     def write_one(self, name: str, df: DataFrame) -> DataFrame:
         """Write one table as its own run and return it read back from storage."""
