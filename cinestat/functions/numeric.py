@@ -32,17 +32,16 @@ def parse_number(c: Column | str) -> Column:
 
 
 def round_half_even(c: Column | str, digits: int = 0) -> Column:
-    """Round to ``digits`` decimals, ties to even, as ``rint(x * 10^d) / 10^d``.
+    """Round to ``digits`` decimals, halves to even, on the decimal value.
 
-    Spark's ``round`` rounds ties away from zero and ``bround`` rounds the
-    decimal text of the double; scaling then ``rint`` matches numpy and
-    DuckDB's ``round_even`` on the binary value.
+    Means of one-decimal data often land exactly on a decimal tie (5.605),
+    and the last binary digit of such a mean depends on summation order, so
+    binary rounding would round ties either way depending on partitioning.
+    The value is first rounded to 9 decimals, which removes that noise, then
+    rounded half-to-even on its decimal form (``bround``).
     """
     x = _col(c).cast("double")
-    if digits == 0:
-        return F.rint(x)
-    scale = float(10**digits)
-    return F.rint(x * F.lit(scale)) / F.lit(scale)
+    return F.bround(F.round(x, 9), digits)
 
 
 def clamp(c: Column | str, low: float, high: float) -> Column:
