@@ -9,6 +9,9 @@ its rows as they are and only parses its two metrics and the premiere date.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +29,39 @@ ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 MAX_BLOCKED_TERMS = 10_000
 
 
-def blocked_pattern(blocked_terms: DataFrame, max_terms: int = MAX_BLOCKED_TERMS) -> str | None:
-    """Regex matching any blocked term under its rule, or None for an empty list."""
+@dataclass(frozen=True)
+class BlockedTerms:
+    """The content filter: one regex for all rules plus the lower-cased terms.
+
+    The terms serve as a cheap substring prefilter, so only texts holding a
+    term at all go through the word-boundary regex.
+    """
+
+    pattern: str | None
+    needles: tuple[str, ...]
+
+
+def blocked_pattern(blocked_terms: DataFrame, max_terms: int = MAX_BLOCKED_TERMS) -> BlockedTerms:
+    """Content filter built from the blocked-terms table."""
     rows = blocked_terms.select("term", "match").limit(max_terms + 1).collect()
     if len(rows) > max_terms:
         raise ValueError(f"more than {max_terms} blocked terms; expected a small list")
-    return terms_pattern([(r["term"], r["match"]) for r in rows if r["term"]])
+    pairs = [(r["term"], r["match"]) for r in rows if r["term"]]
+    return BlockedTerms(terms_pattern(pairs), tuple(sorted({t.lower() for t, _ in pairs})))
 
 
-def matches_blocked(c: Column | str, pattern: str | None) -> Column:
+def matches_blocked(c: Column | str, blocked: BlockedTerms | None) -> Column:
     """True when the text holds a blocked term; NULL text counts as empty."""
     x = F.col(c) if isinstance(c, str) else c
-    if pattern is None:
+    if blocked is None or blocked.pattern is None:
         return F.lit(False)
-    return F.coalesce(x, F.lit("")).rlike(pattern)
+    text = F.coalesce(x, F.lit(""))
+    lowered = F.lower(text)
+    prefilter = reduce(lambda a, b: a | b, [lowered.contains(F.lit(t)) for t in blocked.needles])
+    return prefilter & text.rlike(blocked.pattern)
 
 
-def blocked_titles(raw: DataFrame, pattern: str | None) -> DataFrame:
+def blocked_titles(raw: DataFrame, pattern: BlockedTerms | None) -> DataFrame:
     """Catalogue rows removed by the content filter, with where the match was."""
     flagged = raw.select(
         "show_id",
@@ -53,9 +72,9 @@ def blocked_titles(raw: DataFrame, pattern: str | None) -> DataFrame:
     return flagged.filter(F.col("in_title") | F.col("in_description"))
 
 
-def drop_blocked(raw: DataFrame, pattern: str | None) -> DataFrame:
+def drop_blocked(raw: DataFrame, pattern: BlockedTerms | None) -> DataFrame:
     """Remove rows whose title or description holds a blocked term."""
-    if pattern is None:
+    if pattern is None or pattern.pattern is None:
         return raw
     return raw.filter(~(matches_blocked("title", pattern) | matches_blocked("description", pattern)))
 
@@ -86,7 +105,7 @@ CLEAN_CATALOGUE_COLUMNS = [
 ]
 
 
-def clean_catalogue(raw: DataFrame, pattern: str | None, floor: float = FINANCIAL_FLOOR) -> DataFrame:
+def clean_catalogue(raw: DataFrame, pattern: BlockedTerms | None, floor: float = FINANCIAL_FLOOR) -> DataFrame:
     """One row per (film, listed production country) with parsed measures.
 
     Order of steps: content filter; drop ``rating``/``duration``; keep rows with

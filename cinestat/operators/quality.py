@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinestat.operators.cleaning import FINANCIAL_FLOOR, matches_blocked
+from cinestat.operators.cleaning import FINANCIAL_FLOOR, BlockedTerms, matches_blocked
 
 
 def _checks(df: DataFrame, table: str, checks: dict) -> DataFrame:
@@ -16,7 +16,7 @@ def _checks(df: DataFrame, table: str, checks: dict) -> DataFrame:
 
 
 def quality_audit(clean: DataFrame, clean_eng: DataFrame, half_years: DataFrame,
-                  pattern: str | None, floor: float = FINANCIAL_FLOOR) -> DataFrame:
+                  pattern: BlockedTerms | None, floor: float = FINANCIAL_FLOOR) -> DataFrame:
     """Nine checks, one row each, counting violating rows (repeats each time)."""
     roi, budget, revenue = F.col("roi"), F.col("budget"), F.col("revenue")
     catalogue = _checks(clean, "catalogue", {

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cinestat.operators.cleaning import (
+    BlockedTerms,
     blocked_pattern,
     clean_catalogue,
     clean_engagement,
@@ -67,7 +68,7 @@ class Inputs:
         return self.table("stop_terms")
 
     @cached_property
-    def blocked(self) -> str | None:
+    def blocked(self) -> BlockedTerms:
         """The content-filter pattern built from the blocked terms."""
         return blocked_pattern(self.blocked_terms)
 
