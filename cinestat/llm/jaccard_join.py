@@ -20,6 +20,7 @@ family of near copies therefore costs about one comparison per member.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,24 +32,34 @@ from cinestat.llm.components import connected_components
 from cinestat.llm.storage import stored
 from cinestat.llm.words import combine, hashed_texts, mix
 
-FREQUENCY_BITS = 20
+SLOTS = 1 << 20
+SLICE = 1 << 14
 
 
-def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
-    """Sorted distinct hashes of the runs of ``length`` words, or of all words if fewer."""
+def shingle_set(words: np.ndarray, length: int, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of the runs of ``length`` words, or of all words if fewer.
+
+    The second array has the sum of ``weights`` over each run's words.
+    """
+    weights = np.zeros(len(words)) if weights is None else weights
     if not len(words):
-        return words
+        return words, weights
     length = min(length, len(words))
-    runs = words[: len(words) - length + 1]
+    stop = len(words) - length + 1
+    runs, sums = words[:stop], weights[:stop]
     for k in range(1, length):
-        runs = combine(runs, words[k : len(words) - length + 1 + k])
-    return np.unique(runs)
+        runs, sums = combine(runs, words[k : stop + k]), sums + weights[k : stop + k]
+    runs, first = np.unique(runs, return_index=True)
+    return runs, sums[first]
+
+
+def node_hash(held: np.ndarray) -> np.uint64:
+    """One number for a whole set; 0 for the empty set."""
+    return mix(np.sum(mix(held + np.uint64(len(held))), keepdims=True))[0] if len(held) else np.uint64(0)
 
 
-def _sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
-    for first, last, words, ends in hashed_texts(column):
-        for k in range(last - first):
-            yield shingle_set(words[ends[k] : ends[k + 1]], length)
+def _longs(values: list[np.uint64]) -> pa.Array:
+    return pa.array(np.array(values, np.uint64).view(np.int64))
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -57,58 +68,89 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
-def shingle_frequencies(texts: DataFrame, length: int) -> np.ndarray:
-    """How many documents hold a shingle, by the low bits of its hash.
+def frequencies(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often the corpus has each word, and how many texts have each shingle, by hash slot.
 
-    Counted over all documents in a table of fixed size.  Shingles that share a
+    Counted over all documents in two tables of fixed size.  Hashes that share a
     slot share a count, which only affects the order and never the result.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << FREQUENCY_BITS, np.int64)
+        total = np.zeros(2 * SLOTS, np.int64)
         for batch in batches:
-            for held in _sets(batch.column(0), length):
-                np.add.at(total, held & np.uint64(len(total) - 1), 1)
-        slots = np.flatnonzero(total)
-        for k in range(0, len(slots), 1 << 16):
-            part = slots[k : k + (1 << 16)]
-            yield pa.record_batch([pa.array(part.astype(np.int32)), pa.array(total[part])], ["slot", "n"])
+            for first, last, words, ends in hashed_texts(batch.column(0)):
+                sets = [shingle_set(words[ends[k] : ends[k + 1]], length)[0] for k in range(last - first)]
+                for held, start in ((words, 0), (np.concatenate(sets), SLOTS)):
+                    total[start : start + SLOTS] += np.bincount(held % np.uint64(SLOTS), minlength=SLOTS)
+        kind = np.uint16 if total.max(initial=0) < 1 << 16 else np.int64
+        parts = [zlib.compress(part.astype(kind).tobytes(), 1) for part in total.reshape(-1, SLICE)]
+        yield pa.record_batch([pa.array(np.arange(len(parts))), pa.array(parts, pa.binary())], ["part", "counts"])
+
+    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLICE, np.int64)
+        for batch in batches:
+            for cell in batch["counts"]:
+                held = zlib.decompress(cell.as_py())
+                total += np.frombuffer(held, np.uint16 if len(held) == 2 * SLICE else np.int64)
+        yield pa.record_batch([pa.array([key[0].as_py()]), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
 
-    counts = texts.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(1 << FREQUENCY_BITS, np.uint32)
-    total[counts["slot"].to_numpy()] = np.minimum(counts["n"].to_numpy(), 2**32 - 1)
-    return total
+    parts = texts.select("text").mapInArrow(count, "part long, counts binary").groupBy("part").applyInArrow(add, "part long, counts binary")
+    total = np.zeros((2 * SLOTS // SLICE, SLICE), np.int64)
+    for row in parts.collect():
+        total[row.part] = np.frombuffer(bytes(row.counts), np.int64)
+    return total.ravel()[:SLOTS], total.ravel()[SLOTS:]
 
 
 def _prefixes(texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """(id, n, node, prefix): set size, hash of the set, and its rarest shingles in order."""
-    frequency = texts.sparkSession.sparkContext.broadcast(shingle_frequencies(texts, length))
+    """(id, n, node, prefix): set size, hash of the set, and its rarest shingles in order.
+
+    Shingles of rare words come first.  Those that far more texts share than
+    chance puts into one slot, such as passages copied from text to text, come
+    last, the most frequent at the very end.
+    """
+    words, shingles = frequencies(texts, length)
+    usual = np.median(shingles)
+    usual += 2 * np.sqrt(usual) + 2
+    common = np.where(shingles > usual, np.log2(np.maximum(shingles, 1)).astype(np.int64) + 1, 0).astype(np.uint8)
+    tables = texts.sparkSession.sparkContext.broadcast((np.log(words + 1.0).astype(np.float32), common))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = frequency.value
+        weight, common = tables.value
         for batch in batches:
             sizes, nodes, prefixes = [], [], []
-            for held in _sets(batch.column(1), length):
-                n = len(held)
-                order = np.lexsort((held, count[held & np.uint64(len(count) - 1)]))
-                sizes.append(n)
-                nodes.append(mix(np.sum(mix(held + np.uint64(n)), keepdims=True))[0] if n else np.uint64(0))
-                prefixes.append(held[order[: n + (-percent * n // 100) + 1]] if n else held)
-            yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64)), _lists(prefixes)],
-                ["id", "n", "node", "prefix"],
-            )
+            for first, last, words, ends in hashed_texts(batch.column(1)):
+                weights = np.round(weight[words % np.uint64(SLOTS)], 3)
+                for k in range(last - first):
+                    own = slice(ends[k], ends[k + 1])
+                    held, rarity = shingle_set(words[own], length, weights[own])
+                    order = np.lexsort((held, rarity, common[held % np.uint64(SLOTS)]))
+                    sizes.append(len(held))
+                    nodes.append(node_hash(held))
+                    prefixes.append(held[order[: len(held) + (-percent * len(held) // 100) + 1]])
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), _longs(nodes), _lists(prefixes)], ["id", "n", "node", "prefix"])
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.select("id", "text").mapInArrow(cut, f"id {kind}, n long, node long, prefix array<long>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the threshold."""
+def _full_sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, last, words, ends in hashed_texts(batch.column(0)):
+            sets = [shingle_set(words[ends[k] : ends[k + 1]], length)[0] for k in range(last - first)]
+            yield pa.record_batch([_longs([node_hash(held) for held in sets]), _lists(sets)], ["node", "held"])
+
+
+def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose full sets reach the threshold."""
+    pairs = stored(pairs.select("a", "b").distinct(), "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = stored(nodes.join(wanted, "node").select(F.col("least_id").alias("wanted")).distinct(), "wanted")
+    sets = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
+    sets = stored(sets.mapInArrow(lambda batches: _full_sets(batches, length), "node long, held array<long>"), "sets")
     sides = [sets.select(F.col("node").alias(c), F.col("held").alias(f"held_{c}")) for c in "ab"]
     shared = F.size(F.array_intersect("held_a", "held_b"))
     full = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", shared.alias("shared"), (F.size("held_a") + F.size("held_b")).alias("total"))
-    return full.where((100 + percent) * F.col("shared") >= percent * F.col("total")).select("a", "b")
+    return stored(full.where((100 + percent) * F.col("shared") >= percent * F.col("total")).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -122,31 +164,20 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rows = stored(_prefixes(texts, shingle_words, percent), "prefixes")
-    nodes = rows.where("n > 0").groupBy("node").agg(F.min("id").alias("least_id"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"))
-
-    same = ["n", F.xxhash64("prefix").alias("prefix_hash"), F.col("prefix")[0].alias("rarest")]
-    nodes = stored(nodes.select("node", "least_id", "prefix", *same), "nodes")
     keys = ["n", "prefix_hash", "rarest"]
-    groups = nodes.groupBy(*keys).agg(F.min("node").alias("group"), F.count("*").alias("members"), F.any_value("prefix").alias("prefix"))
-    groups = stored(groups, "groups")
+    sets = rows.where("n > 0").select("*", F.xxhash64("prefix").alias("prefix_hash"), F.col("prefix")[0].alias("rarest"))
+    nodes = sets.groupBy("node").agg(F.min("id").alias("least_id"), *(F.max(c).alias(c) for c in keys))
+    nodes = stored(nodes, "nodes")
+    groups = stored(sets.groupBy(*keys).agg(F.min("node").alias("group"), F.max("node").alias("other"), F.any_value("prefix").alias("prefix")), "groups")
     postings = groups.select("group", "n", F.posexplode("prefix").alias("position", "shingle"))
-    centre = postings.groupBy("shingle").agg(F.count("*").alias("groups"), F.min(F.struct("position", "group", "n")).alias("centre"))
-    postings = stored(postings.join(centre.where("groups > 1").drop("groups"), "shingle"), "postings")
+    met = postings.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
+    postings = stored(postings.join(stored(met, "met"), "shingle"), "postings")
+    centre = postings.groupBy("shingle").agg(F.min(F.struct("position", "group", "n")).alias("centre"))
 
-    # All nodes that could have a link, with their group and full set.
-    meeting = postings.select("group").union(groups.where("members > 1").select("group")).distinct()
-    members = nodes.join(groups.join(meeting, "group").select("group", *keys), keys).select("node", "group", "least_id")
+    # All nodes that could have a link, with their group.
+    meeting = postings.select("group").union(groups.where("group <> other").select("group")).distinct()
+    members = nodes.join(groups.join(meeting, "group").select("group", *keys), keys).select("node", "group")
     members = stored(members, "members")
-    wanted = members.select(F.col("least_id").alias("wanted")).distinct()
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(_sets(batch.column(0), shingle_words))
-            hashes = [mix(np.sum(mix(s + np.uint64(len(s))), keepdims=True))[0] if len(s) else np.uint64(0) for s in sets]
-            yield pa.record_batch([pa.array(np.array(hashes, np.uint64).view(np.int64)), _lists(sets)], ["node", "held"])
-
-    sets = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi").select("text").mapInArrow(full_sets, "node long, held array<long>")
-    sets = stored(sets.dropDuplicates(["node"]), "sets")
 
     def may_link(n: str, position: str, other_n: str, other_position: str) -> F.Column:
         n, position, other_n, other_position = map(F.col, (n, position, other_n, other_position))
@@ -154,18 +185,18 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
         return (100 + percent) * most_shared >= percent * (n + other_n)
 
     # First pass: each group against the central group of each shingle, and members of a group against one of them.
-    near = postings.where("group <> centre.group").where(may_link("n", "position", "centre.n", "centre.position"))
+    near = postings.join(centre, "shingle").where("group <> centre.group").where(may_link("n", "position", "centre.n", "centre.position"))
     near = near.select("group", F.col("centre.group").alias("b")).distinct()
     pairs = members.join(near, "group").select(F.col("node").alias("a"), "b")
     pairs = pairs.union(members.where("node <> group").select(F.col("node").alias("a"), F.col("group").alias("b")))
-    links = stored(_similar(pairs, sets, percent), "links")
+    links = _links(pairs, nodes, texts, shingle_words, percent)
     joined = stored(connected_components(links), "classes")
 
     # Second pass: what shares a shingle or a group but is still in different classes.
     members = members.join(joined, "node", "left").select("node", "group", F.coalesce("component", "node").alias("class"))
     members = stored(members, "members")
     spans = members.groupBy("group").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    open_postings = postings.drop("centre").join(spans, "group")
+    open_postings = postings.join(spans, "group")
     apart = open_postings.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least <> most")
     open_postings = stored(open_postings.join(apart.select("shingle"), "shingle"), "postings")
     left, right = open_postings.alias("x"), open_postings.alias("y")
@@ -176,7 +207,7 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     within = spans.where("low <> high").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
     a, b = (members.select(F.col("node").alias(c), F.col("group").alias(f"group_{c}"), F.col("class").alias(f"class_{c}")) for c in "ab")
     pairs = group_pairs.union(within).join(a, "group_a").join(b, "group_b").where("class_a <> class_b and (group_a <> group_b or a < b)")
-    links = links.union(_similar(pairs.select("a", "b"), sets, percent))
+    links = links.union(_links(pairs, nodes, texts, shingle_words, percent))
     classes = connected_components(links)
 
     named = nodes.select("node", "least_id").join(classes, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("class"))

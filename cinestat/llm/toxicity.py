@@ -38,7 +38,8 @@ class BlockMaxIndex:
 
     def __init__(self, weights: np.ndarray):
         # Examples led by the same terms become neighbours, which keeps the block bounds tight.
-        self.order = np.lexsort((-weights.max(axis=1, initial=0), weights.argmax(axis=1)))
+        leading = weights.argmax(axis=1) if weights.size else np.zeros(len(weights))
+        self.order = np.lexsort((-weights.max(axis=1, initial=0), leading))
         weights = weights[self.order]
         self.cuts = np.arange(0, len(weights) + BLOCK_EXAMPLES, BLOCK_EXAMPLES)
         self.postings = [(np.flatnonzero(column), column[column > 0]) for column in weights.T]
@@ -46,7 +47,7 @@ class BlockMaxIndex:
         blocks = len(self.cuts) - 1
         padded = np.zeros((blocks * BLOCK_EXAMPLES, weights.shape[1]))
         padded[: len(weights)] = weights
-        self.block_max = padded.reshape(blocks, BLOCK_EXAMPLES, -1).max(axis=1)
+        self.block_max = padded.reshape(blocks, BLOCK_EXAMPLES, weights.shape[1]).max(axis=1)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples with a common term, and their cosines."""
