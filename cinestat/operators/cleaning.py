@@ -23,15 +23,10 @@ FINANCIAL_FLOOR = 50_000.0
 
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
-# The blocked-term list is a small configuration table; it is turned into one
-# regular expression applied JVM-side.  A longer list would no longer be
-# configuration, so the read is bounded.
-MAX_BLOCKED_TERMS = 10_000
-
 
 @dataclass(frozen=True)
 class BlockedTerms:
-    """The content filter: one regex for all rules plus the lower-cased terms.
+    """The content filter: one regex for all rules plus the case-folded terms.
 
     The terms serve as a cheap substring prefilter, so only texts holding a
     term at all go through the word-boundary regex.
@@ -41,13 +36,24 @@ class BlockedTerms:
     needles: tuple[str, ...]
 
 
-def blocked_pattern(blocked_terms: DataFrame, max_terms: int = MAX_BLOCKED_TERMS) -> BlockedTerms:
-    """Content filter built from the blocked-terms table."""
-    rows = blocked_terms.select("term", "match").limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"more than {max_terms} blocked terms; expected a small list")
+def _folded_term(term: str) -> str:
+    return term.upper().replace("İ", "I").lower().replace("ς", "σ")
+
+
+def _folded(text: Column) -> Column:
+    """Text in which letters that differ by case alone are equal, such as s and the long s.
+
+    The regex treats the dotted capital I and both forms of small sigma alike.
+    """
+    capital = F.replace(F.upper(text), F.lit("İ"), F.lit("I"))
+    return F.replace(F.lower(capital), F.lit("ς"), F.lit("σ"))
+
+
+def blocked_pattern(blocked_terms: DataFrame) -> BlockedTerms:
+    """Content filter built from the blocked-terms table, a list kept by hand."""
+    rows = blocked_terms.select("term", "match").collect()
     pairs = [(r["term"], r["match"]) for r in rows if r["term"]]
-    return BlockedTerms(terms_pattern(pairs), tuple(sorted({t.lower() for t, _ in pairs})))
+    return BlockedTerms(terms_pattern(pairs), tuple(sorted({_folded_term(t) for t, _ in pairs})))
 
 
 def matches_blocked(c: Column | str, blocked: BlockedTerms | None) -> Column:
@@ -56,8 +62,8 @@ def matches_blocked(c: Column | str, blocked: BlockedTerms | None) -> Column:
     if blocked is None or blocked.pattern is None:
         return F.lit(False)
     text = F.coalesce(x, F.lit(""))
-    lowered = F.lower(text)
-    prefilter = reduce(lambda a, b: a | b, [lowered.contains(F.lit(t)) for t in blocked.needles])
+    folded = _folded(text)
+    prefilter = reduce(lambda a, b: a | b, [folded.contains(F.lit(t)) for t in blocked.needles])
     return prefilter & text.rlike(blocked.pattern)
 
 

@@ -62,7 +62,8 @@ def insight_budget_revenue(corr: DataFrame) -> DataFrame:
     body = F.format_string(
         "Budget and revenue show a %s %s correlation (r = %s); %s.",
         grade, direction, _fmt(r, 4),
-        F.when(F.abs(r) > 0.5, "bigger budgets tend to go with bigger revenue")
+        F.when(r > 0.5, "bigger budgets tend to go with bigger revenue")
+        .when(r < -0.5, "bigger budgets tend to go with smaller revenue")
         .otherwise("budget alone says little about revenue"),
     )
     return _insight(rows, "budget_revenue", "correlation", grade, r, pays, "neutral", body)
@@ -81,8 +82,8 @@ def insight_volume_trend(yearly: DataFrame) -> DataFrame:
     pct = F.when(F.col("prev_count") == 0, F.lit(0.0)).otherwise(
         round_half_even((F.col("count") - F.col("prev_count")) / F.col("prev_count") * 100.0, 1))
     last = last.withColumn("pct", pct)
-    change = (F.when(F.col("pct") > 0, "grew").when(F.col("pct") < 0, "fell")
-              .otherwise("was unchanged"))
+    change = (F.when(F.col("count") > F.col("prev_count"), "grew")
+              .when(F.col("count") < F.col("prev_count"), "fell").otherwise("was unchanged"))
     body = F.format_string("Film count %s from %d in %d to %d in %d (%s%%).", change,
                            F.col("prev_count"), F.col("prev_year"), F.col("count"),
                            F.col("release_year"), _fmt(F.col("pct"), 1))
@@ -178,7 +179,8 @@ def insight_most_watched(genre_stats: DataFrame) -> DataFrame:
 
 def insight_viewing_trend(growth: DataFrame) -> DataFrame:
     """Change in total views between the last two half-year reports."""
-    change = F.when(F.col("pct") > 0, "rose").when(F.col("pct") < 0, "fell").otherwise("held steady")
+    change = (F.when(F.col("last_views") > F.col("prev_views"), "rose")
+              .when(F.col("last_views") < F.col("prev_views"), "fell").otherwise("held steady"))
     body = F.format_string("Views %s from %s million in %s to %s million in %s (%s%%).",
                            change, _fmt(F.col("prev_views"), 1), F.col("prev_period"),
                            _fmt(F.col("last_views"), 1), F.col("last_period"), _fmt(F.col("pct"), 1))

@@ -87,7 +87,7 @@ def language_share(top_langs: DataFrame, digits: int = 1) -> DataFrame:
     total = F.sum("count").over(Window.partitionBy("scope"))
     return top_langs.select(
         "scope", "rank", "language", "count",
-        round_half_even(F.col("count") / total * 100.0, digits).alias("share"),
+        round_half_even(F.try_divide(F.col("count"), total) * 100.0, digits).alias("share"),
     )
 
 

@@ -7,6 +7,7 @@ a stored table write it to the versioned store under the cluster's shared
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from cinestat.sources.store import TableStore, shared_root
 
 def store_for(spark: SparkSession, folder: str, area: str = "tables") -> TableStore:
     """The table store for outputs derived from ``folder``."""
-    slug = re.sub(r"[^A-Za-z0-9]+", "_", folder).strip("_") or "root"
+    readable = re.sub(r"[^A-Za-z0-9]+", "_", folder).strip("_") or "root"
+    slug = f"{readable}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
     return TableStore(spark, shared_root(spark, "cinestat", area, slug))
 
 

@@ -18,7 +18,6 @@ from cinestat.sources.raw import ENGAGEMENT_COLUMNS
 from cinestat.sources.store import new_run_id
 
 REPORT_COLUMNS = ["scope", "section", "rank", "field", "value"]
-TITLE_WIDTH = 38
 
 
 def _long(df: DataFrame, section: str, rank: Column | int, fields: dict[str, Column]) -> DataFrame:
@@ -48,13 +47,17 @@ def summary_report(clean: DataFrame, n_insights: int = 6, n_titles: int = 10) ->
         "rule": F.col("rule"), "sentiment": F.col("sentiment"), "body": F.col("body")})
     roi = panels["roi_by_genre"]
     roi_rows = _long(roi, "roi_by_genre", F.col("rank"), {
-        "genre": F.col("genre"), "avg_roi": F.col("avg_roi"), "count": F.col("count")})
+        "genre": F.col("genre"), "avg_roi": F.col("avg_roi"), "count": F.col("count"),
+        "avg_rating": F.col("avg_rating"), "avg_budget_m": F.col("avg_budget_m"),
+        "avg_revenue_m": F.col("avg_revenue_m")})
     titles = market.top_titles(clean, n_titles)
     title_rows = _long(titles, "top_titles", F.col("rank"), {
-        "title": F.substring(F.col("title"), 1, TITLE_WIDTH),
+        "title": F.col("title"),
         "release_year": F.col("release_year"),
         "rating": F.col("rating"),
         "popularity": F.col("popularity"),
+        "revenue_m": F.col("revenue_m"),
+        "roi": F.col("roi"),
     })
     return kpi_rows.unionByName(ins_rows).unionByName(roi_rows).unionByName(title_rows)
 
@@ -148,14 +151,16 @@ EXPORT_SCHEMA = (
 def export_engagement_csv(clean_eng: DataFrame, path: str) -> DataFrame:
     """Write the viewing rows as a headed CSV folder and return them read back.
 
-    NULL is an empty field; fields holding commas, quotes or line breaks are
-    quoted with doubled quotes, so the file reads back to the same values.
+    NULL is an empty field and empty text a quoted one; fields holding commas,
+    quotes or line breaks are quoted with doubled quotes, and outer spaces stay.
     """
     rows = cleaning.engagement_table(clean_eng).select(*ENGAGEMENT_COLUMNS)
     (rows.write.option("header", True).option("quote", '"').option("escape", '"')
-     .option("nullValue", None).option("emptyValue", '""').csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("emptyValue", '""').csv(path))
     return (rows.sparkSession.read.schema(EXPORT_SCHEMA).option("header", True)
-            .option("multiLine", True).option("quote", '"').option("escape", '"').csv(path))
+            .option("multiLine", True).option("quote", '"').option("escape", '"')
+            .option("nullValue", "\u0000").csv(path))
 
 
 def export_engagement_csv_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,14 +29,14 @@ MANIFEST_SCHEMA = StructType(
 
 
 def shared_root(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared ``spark.checkpoint.dir``."""
+    """A folder under the cluster's shared ``spark.checkpoint.dir``, with its URI scheme.
+
+    Where that setting is absent, the warehouse folder serves, which a cluster
+    shares as well.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; the store needs a shared folder")
-    base = base.rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return "/".join([base, *parts])
+    base = base or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
+    return "/".join([base.rstrip("/"), *parts])
 
 
 def new_run_id() -> str:
@@ -83,8 +83,8 @@ class TableStore:
 
     def write_one(self, name: str, df: DataFrame) -> DataFrame:
         """Write one table as its own run and return it read back from storage."""
-        self.write({name: df})
-        return self.read(name)
+        written = self.write({name: df}).first()
+        return self.spark.read.parquet(written["path"])
 
     def latest(self) -> DataFrame | None:
         """Newest committed manifest row per table, or None for an empty store."""
