@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 WINDOWS = (256, 512, 1024, 2048)
 POOL_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 17
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 ID_BYTES = 4
 
 Piece = tuple[int, int, int]  # document's place in the pool, first token, number of tokens
