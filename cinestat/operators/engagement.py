@@ -204,3 +204,32 @@ def dense_period_totals(clean_eng: DataFrame, half_years: DataFrame) -> DataFram
     return periods.join(sums, "report_period", "left").select(
         "report_period", "ordinal", "total_views", "total_hours"
     )
+
+
+def title_movement(clean_eng: DataFrame, half_years: DataFrame) -> DataFrame:
+    """Which titles entered, left, rose or fell from one half-year report to the next.
+
+    Reports are the known half-years with any views; others are skipped.  Each
+    title's total is sent to its own report and to the one after it, where the
+    two meet by title, so no report is held as a whole.
+    """
+    periods = F.broadcast(half_years.select(F.col("period").alias("report_period"), "ordinal"))
+    seen = clean_eng.filter(F.col("title").isNotNull() & F.col("views_millions").isNotNull()).join(
+        periods, "report_period")
+    in_order = Window.orderBy("ordinal")
+    reports = seen.select("report_period", "ordinal").distinct().select(
+        "report_period", F.lag("report_period").over(in_order).alias("prev_period"),
+        F.lead("report_period").over(in_order).alias("next_period"))
+    totals = seen.groupBy("report_period", "title").agg(round_half_even(F.sum("views_millions"), 1).alias("total"))
+    missing, total = F.lit(None).cast("double"), F.col("total")
+    sides = totals.join(reports, "report_period").select("title", F.inline(F.array(
+        F.struct(F.col("report_period"), total.alias("views"), missing.alias("prev_views")),
+        F.struct(F.col("next_period").alias("report_period"), missing.alias("views"), total.alias("prev_views")))))
+    met = sides.groupBy("report_period", "title").agg(
+        F.max("views").alias("views"), F.max("prev_views").alias("prev_views"))
+    change = round_half_even(F.col("views") - F.col("prev_views"), 1)
+    status = (F.when(F.col("prev_views").isNull(), "new").when(F.col("views").isNull(), "gone")
+              .when(change > 0, "up").when(change < 0, "down").otherwise("same"))
+    return met.join(reports.filter(F.col("prev_period").isNotNull()), "report_period").select(
+        "report_period", "prev_period", "title", "views", "prev_views", change.alias("change"),
+        status.alias("status"))

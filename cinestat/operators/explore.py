@@ -7,7 +7,7 @@ budgets distort returns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestat.functions.numeric import clamp, parse_number, round_half_even
@@ -85,3 +85,36 @@ def financed_sample(clean: DataFrame, n: int = 800, seed: int = SAMPLE_SEED) ->
     titles = financed_titles(clean)
     draw = F.xxhash64(F.lit(seed), "show_id", F.coalesce("title", F.lit("")))
     return titles.orderBy(draw, "show_id").limit(n).select("show_id", "title", "budget", "revenue")
+
+
+def talent_stats(clean: DataFrame, min_films: int = 5) -> DataFrame:
+    """Per director and per cast member with enough films: returns, rating and revenue.
+
+    A film counts once per role and person, however often it is listed; remakes
+    under the same title count apart.
+    """
+    film = ["title", "release_year", "vote_average", "budget", "revenue", "roi"]
+    roles = [F.struct(F.lit(role).alias("role"), comma_tokens(role).alias("people")) for role in ("director", "cast")]
+    listed = clean.filter(F.col("title").isNotNull()).select(*film, F.inline(F.array(*roles)))
+    films = listed.select(*film, "role", F.explode("people").alias("person")).filter(
+        ~F.col("person").isin("", "Unknown")).distinct()
+    return films.groupBy("role", "person").agg(
+        F.count(F.lit(1)).alias("films"), F.count("roi").alias("n_financed"), F.avg("roi").alias("avg_roi"),
+        F.avg("vote_average").alias("avg_rating"), F.sum("revenue").alias("total_revenue"),
+    ).filter(F.col("films") >= min_films)
+
+
+def genre_supply_demand(clean: DataFrame, viewing_by_genre: DataFrame) -> DataFrame:
+    """Each genre's share of the catalogue's films against its share of published views.
+
+    A genre that one side lacks counts 0 there; a positive gap means that it is
+    watched more than it is supplied.
+    """
+    supply = clean.filter(F.col("title").isNotNull()).select(F.col("primary_genre").alias("genre"), "title")
+    supply = supply.distinct().groupBy("genre").agg(F.count(F.lit(1)).alias("films"))
+    demand = viewing_by_genre.select(F.col("primary_genre").alias("genre"), F.col("total_views").alias("views"))
+    both = supply.join(demand, "genre", "full_outer").fillna(0, ["films", "views"])
+    everything = Window.partitionBy()
+    shares = {f"{side}_share": F.try_divide(F.col(of) * 100.0, F.sum(of).over(everything))
+              for side, of in (("film", "films"), ("view", "views"))}
+    return both.withColumns(shares).withColumn("gap", F.col("view_share") - F.col("film_share"))

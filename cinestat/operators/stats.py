@@ -159,8 +159,8 @@ def genre_roi_anova(
     Candidates are the ``top_n`` genres by count (ties by name) with enough
     films.  A film joins the sample of every candidate its genre text contains
     (ASCII case ignored), so samples overlap.  The candidate table holds at
-    most ``top_n`` rows per scope and is joined on the scope; AQE splits the
-    rollup scope's partition if it is skewed.
+    most ``top_n`` rows per scope.  Films are summed per country and genre text
+    first, so the join on the scope only sees these sums and no scope is large.
     """
     cands = top_k(genre_stats.filter(F.col("count") >= min_count), ["scope"],
                   [F.desc("count"), F.asc("genre")], top_n, "cand_rank")
@@ -168,18 +168,23 @@ def genre_roi_anova(
         F.transform(F.array_sort(F.collect_list(F.struct("cand_rank", "genre"))),
                     lambda s: s["genre"]).alias("candidates")
     )
-    rows = with_scopes(
-        clean.filter(F.col("roi").isNotNull()).select(
-            "country", _ascii_lower(F.col("genres")).alias("_genres"),
-            clamp(F.col("roi"), -roi_limit, roi_limit).alias("v"),
-        )
+    films = clean.filter(F.col("roi").isNotNull()).select(
+        "country", _ascii_lower(F.col("genres")).alias("_genres"),
+        clamp(F.col("roi"), -roi_limit, roi_limit).alias("v"),
     )
+    rows = with_scopes(films.groupBy("country", "_genres").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"), F.sum(F.col("v") * F.col("v")).alias("q"),
+        F.min("v").alias("low"), F.max("v").alias("high")))
     targets = cands.select(F.col("scope").alias("_cs"), "genre", _ascii_lower(F.col("genre")).alias("_g"))
     samples = rows.join(
         targets, (F.col("scope") == F.col("_cs")) & F.col("_genres").contains(F.col("_g"))
-    ).select("scope", "genre", "v")
+    )
+    ni, mean = F.sum("n"), F.sum("s") / F.sum("n")
+    # Equal values have no variance at all, which rounding of the sums could hide.
+    variance = F.when(F.min("low") == F.max("high"), F.lit(0.0)).otherwise(
+        F.greatest(F.sum("q") / ni - mean * mean, F.lit(0.0)))
     groups = samples.groupBy("scope", "genre").agg(
-        F.count(F.lit(1)).alias("ni"), F.avg("v").alias("mi"), F.var_pop("v").alias("vi")
+        ni.alias("ni"), mean.alias("mi"), variance.alias("vi")
     ).filter(F.col("ni") >= min_sample)
     tested = groups.groupBy("scope").agg(
         F.count(F.lit(1)).alias("k"),
@@ -214,15 +219,20 @@ def genre_roi_anova(
     )
 
 
-def _band(fit_at: Column, sd: Column, digits: int) -> dict[str, Column]:
+def _band(fit_at: Column, sd: Column) -> dict[str, Column]:
     forecast = F.greatest(F.lit(0.0), fit_at)
     return {
-        "forecast": round_half_even(forecast, digits),
-        "lower": round_half_even(F.greatest(F.lit(0.0), forecast - BAND_Z * sd), digits),
-        "upper": round_half_even(forecast + BAND_Z * sd, digits),
+        "forecast": forecast,
+        "lower": F.greatest(F.lit(0.0), forecast - BAND_Z * sd),
+        "upper": forecast + BAND_Z * sd,
     }
 
 
+def _residual_sd() -> Column:
+    left = F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")
+    return F.sqrt(F.greatest(F.lit(0.0), left) / F.col("n"))
+
+
 def _forecast(series: DataFrame, periods: int, digits: int, slope_digits: int,
               min_points: int, with_baseline: bool) -> DataFrame:
     """Linear-trend forecast per scope over a (scope, x, y, recent) series."""
@@ -234,18 +244,16 @@ def _forecast(series: DataFrame, periods: int, digits: int, slope_digits: int,
         F.max("x").alias("last_x"),
         F.avg(F.when(F.col("recent"), y)).alias("baseline"),
     )
-    sd = F.sqrt(F.greatest(F.lit(0.0), F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"))
-                / F.col("n"))
     enough = F.col("n") >= min_points
     horizons = F.when(enough, F.sequence(F.lit(1), F.lit(periods))).otherwise(F.array(F.lit(0)))
     rows = per_scope.select("*", F.explode(horizons).alias("horizon"))
     year = F.col("last_x") + F.col("horizon")
-    band = _band(F.col("slope") * year.cast("double") + F.col("intercept"), sd, digits)
+    band = _band(F.col("slope") * year.cast("double") + F.col("intercept"), _residual_sd())
     cols = [
         "scope",
         F.col("horizon").cast("int").alias("horizon"),
         F.when(enough, year.cast("int")).alias("year"),
-        *[F.when(enough, v).alias(k) for k, v in band.items()],
+        *[F.when(enough, round_half_even(v, digits)).alias(k) for k, v in band.items()],
         F.when(enough, round_half_even("slope", slope_digits)).alias("slope"),
     ]
     if with_baseline:
@@ -254,8 +262,8 @@ def _forecast(series: DataFrame, periods: int, digits: int, slope_digits: int,
     return rows.select(*cols)
 
 
-def forecast_volume(yearly: DataFrame, periods: int = 3, min_points: int = 4) -> DataFrame:
-    """Per scope, a linear trend of yearly counts with a residual band and baseline.
+def volume_series(yearly: DataFrame) -> DataFrame:
+    """Yearly counts (scope, x, y); ``recent`` marks the last three points.
 
     A last point below half the mean of the three before it is treated as a
     partial year and dropped once (with at least four points).
@@ -273,7 +281,36 @@ def forecast_volume(yearly: DataFrame, periods: int = 3, min_points: int = 4) ->
     dropped = F.max(F.when(partial, 1).otherwise(0)).over(Window.partitionBy("scope"))
     s = s.withColumn("_dropped", dropped).filter(~partial)
     recent = F.col("_from_end") <= F.col("_dropped") + 3
-    return _forecast(s.withColumn("recent", recent), periods, 1, 2, min_points, True)
+    return s.select("scope", "x", "y", recent.alias("recent"))
+
+
+def forecast_volume(yearly: DataFrame, periods: int = 3, min_points: int = 4) -> DataFrame:
+    """Per scope, a linear trend of yearly counts with a residual band and baseline."""
+    return _forecast(volume_series(yearly), periods, 1, 2, min_points, True)
+
+
+def forecast_backtest(yearly: DataFrame, min_points: int = 4) -> DataFrame:
+    """Per scope, how the volume forecast would have done on past years.
+
+    Each year with at least ``min_points`` earlier points is forecast from those
+    alone and compared with its true count, as is the mean of the last three.
+    """
+    by_year = Window.partitionBy("scope").orderBy("x")
+    earlier = by_year.rowsBetween(Window.unboundedPreceding, -1)
+    y, x = F.col("y"), F.col("x").cast("double")
+    fit = {k: v.over(earlier) for k, v in line_fit(y, x).items() if k != "r"}
+    targets = volume_series(yearly).select(
+        "scope", "x", "y", F.avg("y").over(by_year.rowsBetween(-3, -1)).alias("naive"),
+        *[v.alias(k) for k, v in fit.items()],
+    ).filter(F.col("n") >= min_points)
+    targets = targets.withColumns(_band(F.col("slope") * x + F.col("intercept"), _residual_sd()))
+    inside = y.between(F.col("lower") - 1e-6, F.col("upper") + 1e-6)
+    return targets.groupBy("scope").agg(
+        F.count(F.lit(1)).alias("n_targets"),
+        F.avg(F.abs(y - F.col("forecast"))).alias("trend_mae"),
+        F.avg(F.abs(y - F.col("naive"))).alias("naive_mae"),
+        (F.avg(inside.cast("double")) * 100.0).alias("band_pct"),
+    )
 
 
 def forecast_revenue(yearly: DataFrame, periods: int = 3, min_points: int = 4) -> DataFrame:

@@ -14,14 +14,28 @@ from cinestat.plans.inputs import Inputs
 from cinestat.sources.store import TableStore, new_run_id
 
 
-def market_panels(clean: DataFrame) -> dict[str, DataFrame]:
-    """All market panels from a clean catalogue."""
-    gs = marts.genre_stats(clean)
-    ls = marts.language_stats(clean)
-    yt = marts.yearly_trend(clean)
-    co = marts.correlations(clean)
-    ge = marts.genre_evolution(clean)
-    cs = marts.country_stats(clean)
+MARTS = {
+    "genre_stats": marts.genre_stats, "language_stats": marts.language_stats,
+    "yearly_trend": marts.yearly_trend, "correlations": marts.correlations,
+    "genre_evolution": marts.genre_evolution, "country_stats": marts.country_stats,
+}
+
+
+def stored_marts(store: TableStore, clean: DataFrame, run_id: str) -> dict[str, DataFrame]:
+    """The market marts, each computed once and read back from the store."""
+    return {name: store.spark.read.parquet(store.stage(name, make(clean), run_id)[2])
+            for name, make in MARTS.items()}
+
+
+def stored_panels(inputs: Inputs, store: TableStore, run_id: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The stored clean catalogue, and all panels over it and its stored marts."""
+    clean = store.spark.read.parquet(store.stage("clean_catalogue", inputs.clean_catalogue(), run_id)[2])
+    return clean, market_panels(clean, stored_marts(store, clean, run_id))
+
+
+def market_panels(clean: DataFrame, made: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All market panels from a clean catalogue and its marts."""
+    gs, ls, yt, co, ge, cs = (made[name] for name in MARTS)
     anova = stats.genre_roi_anova(clean, gs)
     sample_raw = stats.budget_revenue_sample_raw(clean)
     sample = stats.budget_revenue_sample(sample_raw)
@@ -82,20 +96,21 @@ def _run(store: TableStore, base_name: str, base: DataFrame, panels) -> DataFram
     run_id = new_run_id()
     row = store.stage(base_name, base, run_id)
     stored = store.spark.read.parquet(row[2])
-    rows = [row] + [store.stage(name, df, run_id) for name, df in panels(stored).items()]
+    rows = [row] + [store.stage(name, df, run_id) for name, df in panels(stored, run_id).items()]
     return store.commit(rows, run_id).select("table_name", "row_count")
 
 
 def market_dashboard(inputs: Inputs, store: TableStore) -> DataFrame:
     """Every market panel for every scope; returns (table_name, row_count)."""
-    return _run(store, "clean_catalogue", inputs.clean_catalogue(), market_panels)
+    return _run(store, "clean_catalogue", inputs.clean_catalogue(),
+                lambda clean, run_id: market_panels(clean, stored_marts(store, clean, run_id)))
 
 
 def engagement_dashboard(inputs: Inputs, store: TableStore) -> DataFrame:
     """Every viewing panel; returns (table_name, row_count)."""
     half_years = inputs.half_years
     return _run(store, "clean_engagement", inputs.clean_engagement(),
-                lambda stored: engagement_panels(stored, half_years))
+                lambda stored, _: engagement_panels(stored, half_years))
 
 
 def market_dashboard_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -200,6 +200,10 @@ def forecast_revenue_job(spark: SparkSession, folder: str, periods: int = 3) ->
     return stats.forecast_revenue(marts.yearly_trend(_clean(spark, folder)), periods)
 
 
+def forecast_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.forecast_backtest(marts.yearly_trend(_clean(spark, folder)))
+
+
 # ---------------------------------------------------------------- market insights
 
 
@@ -319,6 +323,11 @@ def dense_period_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     return eng.dense_period_totals(inp.clean_engagement(), inp.half_years)
 
 
+def title_movement_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return eng.title_movement(inp.clean_engagement(), inp.half_years)
+
+
 def _engagement_rules(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     inp = Inputs(spark, folder)
     clean = inp.clean_engagement()
@@ -355,6 +364,16 @@ def engagement_insights_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- exploration
 
 
+def talent_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.talent_stats(_clean(spark, folder))
+
+
+def genre_supply_demand_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return explore.genre_supply_demand(
+        inp.clean_catalogue(), eng.engagement_genre_stats(inp.clean_engagement()))
+
+
 def unique_titles_per_year_job(spark: SparkSession, folder: str) -> DataFrame:
     return explore.unique_titles_per_year(_clean(spark, folder))
 
@@ -386,21 +405,22 @@ def weighted_corpus_job(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.weighted_corpus(_docs(spark, folder))
 
 
-def _index_parts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    inp = Inputs(spark, folder)
-    docs = similarity.title_documents(inp.clean_catalogue())
-    tf = similarity.term_counts(docs, inp.stop_terms)
-    return docs, tf, similarity.text_vocabulary(docs, tf)
+def _index_parts(spark: SparkSession, folder: str,
+                 docs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Term counts and vocabulary; documents and counts are stored, as both are read more than once."""
+    docs = docs or _written(spark, folder, "title_documents", _docs(spark, folder))
+    counts = similarity.term_counts(docs, Inputs(spark, folder).stop_terms)
+    counts = _written(spark, folder, "term_counts", counts)
+    return counts, similarity.text_vocabulary(docs, counts)
 
 
 def text_vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _index_parts(spark, folder)[2]
+    return _index_parts(spark, folder)[1]
 
 
-def build_index(spark: SparkSession, folder: str) -> DataFrame:
+def build_index(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
     """Rebuild the TF-IDF postings from the current inputs and store them."""
-    _, tf, vocab = _index_parts(spark, folder)
-    return _written(spark, folder, "tfidf_index", similarity.tfidf_index(tf, vocab))
+    return _written(spark, folder, "tfidf_index", similarity.tfidf_index(*_index_parts(spark, folder, docs)))
 
 
 def tfidf_index_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,9 +434,9 @@ def resolve_titles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_titles_job(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    docs = similarity.title_documents(inp.clean_catalogue())
-    index = build_index(spark, folder)
-    resolved = similarity.resolve_titles(inp.title_queries, docs)
+    docs = _written(spark, folder, "title_documents", _docs(spark, folder))
+    index = build_index(spark, folder, docs)
+    resolved = _written(spark, folder, "resolved_titles", similarity.resolve_titles(inp.title_queries, docs))
     return similarity.similar_titles(inp.title_queries, resolved, docs, index)
 
 

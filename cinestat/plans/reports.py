@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinestat.functions.text import scope_slug
 from cinestat.operators import cleaning, engagement as eng, market, marts
-from cinestat.plans.dashboards import market_panels
+from cinestat.plans.dashboards import stored_panels
 from cinestat.plans.inputs import Inputs
 from cinestat.sources.raw import ENGAGEMENT_COLUMNS
 from cinestat.sources.store import new_run_id
@@ -29,9 +29,8 @@ def _long(df: DataFrame, section: str, rank: Column | int, fields: dict[str, Col
                      F.inline(cells))
 
 
-def summary_report(clean: DataFrame, n_insights: int = 6, n_titles: int = 10) -> DataFrame:
+def summary_report(clean: DataFrame, panels: dict[str, DataFrame], n_insights: int = 6, n_titles: int = 10) -> DataFrame:
     """Per scope: seven KPI lines, the first insights, genre ROI and leading titles."""
-    panels = market_panels(clean)
     kpis = panels["market_kpis"]
     kpi_rows = _long(kpis, "kpis", 0, {
         "total": F.col("total"),
@@ -66,9 +65,9 @@ def summary_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Summary data for every scope, written partitioned by scope slug."""
     from cinestat.plans.jobs import store_for
 
-    report = summary_report(Inputs(spark, folder).clean_catalogue())
-    store = store_for(spark, folder, "reports")
-    path = f"{store.root}/summary/run={new_run_id()}"
+    store, run_id = store_for(spark, folder, "reports"), new_run_id()
+    report = summary_report(*stored_panels(Inputs(spark, folder), store, run_id))
+    path = f"{store.root}/summary/run={run_id}"
     report.withColumn("slug", scope_slug("scope")).write.partitionBy("slug").parquet(path)
     return spark.read.parquet(path).select(*REPORT_COLUMNS)
 
@@ -98,7 +97,7 @@ def workbook_tables_job(spark: SparkSession, folder: str) -> DataFrame:
         flat = df.select(*[F.to_json(F.col(c)).alias(c) if dict(df.dtypes)[c].startswith("map")
                            else F.col(c) for c in df.columns])
         flat.write.option("header", True).option("escape", '"').csv(path)
-        rows.append((sheet, spark.read.option("header", True).csv(path).count(), path))
+        rows.append((sheet, spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count(), path))
     return spark.createDataFrame(rows, "sheet string, row_count bigint, path string")
 
 
@@ -113,9 +112,8 @@ def _arrays(df: DataFrame, name: str, fields: list[str]) -> DataFrame:
         F.struct(*[F.transform(ordered, field_of(f)).alias(f) for f in fields]).alias(name))
 
 
-def chart_documents(clean: DataFrame) -> DataFrame:
+def chart_documents(panels: dict[str, DataFrame]) -> DataFrame:
     """Per scope, one JSON document of rank-ordered parallel arrays per chart."""
-    panels = market_panels(clean)
     growth = panels["growth_trend"].withColumn("rank", F.col("release_year"))
     charts = [
         _arrays(panels["top_genres"], "genres", ["genre", "count", "avg_roi", "avg_rating"]),
@@ -135,8 +133,9 @@ def export_json_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write one JSON chart document per scope, partitioned by scope slug."""
     from cinestat.plans.jobs import store_for
 
-    docs = chart_documents(Inputs(spark, folder).clean_catalogue())
-    path = f"{store_for(spark, folder, 'reports').root}/charts/run={new_run_id()}"
+    store, run_id = store_for(spark, folder, "reports"), new_run_id()
+    docs = chart_documents(stored_panels(Inputs(spark, folder), store, run_id)[1])
+    path = f"{store.root}/charts/run={run_id}"
     docs.withColumn("slug", scope_slug("scope")).write.partitionBy("slug").json(path)
     return spark.read.schema("scope string, document string").json(path)
 
