@@ -8,8 +8,8 @@ their sets' Jaccard similarity reaches a threshold.  The join works on groups:
    shingle of their prefixes (the first few of each set in that order), so only
    prefixes are compared.
 3. Nodes of equal size and prefix collapse into one group, and groups meet on
-   the shingles of their prefixes.  Sizes and shingle positions rule out most
-   group pairs.
+   the shingles of their prefixes.  Sizes, shingle positions and the overlap of
+   whole prefixes rule out most group pairs.
 4. The remaining pairs expand to their members, whose full sets are compared.
 
 Only classes are wanted, so pairs inside a class that is already connected need
@@ -153,6 +153,22 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, pe
     return stored(full.where((100 + percent) * F.col("shared") >= percent * F.col("total")).select("a", "b"), "links")
 
 
+def _close_groups(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The pairs (group_a, group_b) whose prefixes share enough for their members to link.
+
+    Of two prefixes, the one that ends first in the global order holds all that
+    its part of the set shares with the other set.  Two sets therefore share at
+    most what their prefixes do, plus what one of them has after its prefix.
+    """
+    pairs = stored(pairs.distinct(), "group-pairs")
+    for c in "ab":
+        side = groups.select(F.col("group").alias(f"group_{c}"), F.col("n").alias(f"n_{c}"), F.col("prefix").alias(f"prefix_{c}"))
+        pairs = pairs.join(side, f"group_{c}")
+    rest = F.greatest(F.col("n_a") - F.size("prefix_a"), F.col("n_b") - F.size("prefix_b"))
+    most_shared = F.size(F.array_intersect("prefix_a", "prefix_b")) + rest
+    return pairs.where((100 + percent) * most_shared >= percent * (F.col("n_a") + F.col("n_b"))).select("group_a", "group_b")
+
+
 def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
 
@@ -186,7 +202,8 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
 
     # First pass: each group against the central group of each shingle, and members of a group against one of them.
     near = postings.join(centre, "shingle").where("group <> centre.group").where(may_link("n", "position", "centre.n", "centre.position"))
-    near = near.select("group", F.col("centre.group").alias("b")).distinct()
+    near = _close_groups(near.select(F.col("group").alias("group_a"), F.col("centre.group").alias("group_b")), groups, percent)
+    near = near.select(F.col("group_a").alias("group"), F.col("group_b").alias("b"))
     pairs = members.join(near, "group").select(F.col("node").alias("a"), "b")
     pairs = pairs.union(members.where("node <> group").select(F.col("node").alias("a"), F.col("group").alias("b")))
     links = _links(pairs, nodes, texts, shingle_words, percent)
@@ -203,7 +220,8 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     met = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") < F.col("y.group"))
     one_class = (F.col("x.low") == F.col("y.high")) & (F.col("x.high") == F.col("y.low"))
     group_pairs = left.join(right, met & ~one_class & may_link("x.n", "x.position", "y.n", "y.position"))
-    group_pairs = group_pairs.select(F.col("x.group").alias("group_a"), F.col("y.group").alias("group_b")).distinct()
+    group_pairs = group_pairs.select(F.col("x.group").alias("group_a"), F.col("y.group").alias("group_b"))
+    group_pairs = _close_groups(group_pairs, groups, percent)
     within = spans.where("low <> high").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
     a, b = (members.select(F.col("node").alias(c), F.col("group").alias(f"group_{c}"), F.col("class").alias(f"class_{c}")) for c in "ab")
     pairs = group_pairs.union(within).join(a, "group_a").join(b, "group_b").where("class_a <> class_b and (group_a <> group_b or a < b)")
