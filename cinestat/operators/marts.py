@@ -148,15 +148,18 @@ def top_genre_names(clean: DataFrame, k: int = 8) -> DataFrame:
 
 
 def genre_evolution(
-    clean: DataFrame, top_n: int = 8, min_rows: int = 20, digits: int = 2
+    clean: DataFrame, top_n: int = 8, min_rows: int = 20, digits: int = 2,
+    leading: DataFrame | None = None,
 ) -> DataFrame:
     """Per scope, period and leading genre: count and share of the period's total.
 
     Leading genres are chosen once over all rows; their list holds ``top_n``
-    names, so it is broadcast.  A scope needs ``min_rows`` kept genre rows.
+    names, so it is broadcast.  A caller that passes only some films gives the
+    list as ``leading``.  A scope needs ``min_rows`` kept genre rows.
     """
     rows = genre_rows(clean).withColumn("period", period_of(F.col("release_year")))
-    kept = rows.join(F.broadcast(top_genre_names(clean, top_n)), "genre", "left_semi")
+    leading = top_genre_names(clean, top_n) if leading is None else leading.limit(top_n)
+    kept = rows.join(F.broadcast(leading), "genre", "left_semi")
     counts = scoped_agg(kept, ["period", "genre"], [F.count(F.lit(1)).alias("count")])
     scope_total = F.sum("count").over(Window.partitionBy("scope"))
     period_total = F.sum("count").over(Window.partitionBy("scope", "period"))

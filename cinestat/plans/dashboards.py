@@ -7,6 +7,8 @@ store run.  The result lists each panel with its row count.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinestat.operators import cleaning, engagement as eng, insights, market, marts, stats
@@ -21,10 +23,11 @@ MARTS = {
 }
 
 
-def stored_marts(store: TableStore, clean: DataFrame, run_id: str) -> dict[str, DataFrame]:
+def stored_marts(store: TableStore, clean: DataFrame, run_id: str,
+                 makers: dict[str, Callable[[DataFrame], DataFrame]] = MARTS) -> dict[str, DataFrame]:
     """The market marts, each computed once and read back from the store."""
     return {name: store.spark.read.parquet(store.stage(name, make(clean), run_id)[2])
-            for name, make in MARTS.items()}
+            for name, make in makers.items()}
 
 
 def stored_panels(inputs: Inputs, store: TableStore, run_id: str) -> tuple[DataFrame, dict[str, DataFrame]]:

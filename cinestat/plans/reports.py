@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinestat import ALL_SCOPE
+from cinestat.functions.display import count_text, millions_text, money_text, percent_text
 from cinestat.functions.text import scope_slug
 from cinestat.operators import cleaning, engagement as eng, market, marts
 from cinestat.plans.dashboards import stored_panels
@@ -72,6 +74,30 @@ def summary_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*REPORT_COLUMNS)
 
 
+def headline_cards(market_kpis: DataFrame, engagement_kpis: DataFrame) -> DataFrame:
+    """Headline figures as display text: market cards per scope, viewing cards overall."""
+    viewing = engagement_kpis.withColumn("scope", F.lit(ALL_SCOPE))
+    sections = [
+        (market_kpis, "market", {
+            "total": count_text, "avg_budget": money_text, "avg_revenue": money_text,
+            "total_budget": money_text, "total_revenue": money_text, "roi": percent_text}),
+        (viewing, "viewing", {
+            "total_titles": count_text, "sum_hours": millions_text, "sum_views": millions_text}),
+    ]
+    made = []
+    for figures, section, cards in sections:
+        cells = F.array(*(F.struct(F.lit(c).alias("card"), shown(F.col(c)).alias("text")) for c, shown in cards.items()))
+        made.append(figures.select(F.lit(section).alias("section"), "scope", F.inline(cells)))
+    return made[0].union(made[1])
+
+
+def headline_cards_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    clean = inp.clean_catalogue()
+    kpis = market.market_kpis(clean, marts.language_stats(clean), marts.yearly_trend(clean))
+    return headline_cards(kpis, eng.engagement_kpis(inp.clean_engagement()))
+
+
 def workbook_sheets(clean: DataFrame, clean_eng: DataFrame) -> dict[str, DataFrame]:
     """The four workbook sheets: KPIs, genre ROI, top 50 titles, top 50 viewing rows."""
     ls = marts.language_stats(clean)

@@ -7,6 +7,7 @@ is read as a string and parsed by the cleaning operators; nothing is inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     IntegerType,
@@ -72,19 +73,21 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def read_csv_export(
     spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
 ) -> DataFrame:
-    """Read a headed CSV export as text.
+    """Read the columns of ``schema`` from a headed CSV export.
 
-    Quoted fields may hold commas, doubled quotes and line breaks.  An empty
-    field is NULL.  ``multi_line`` keeps records with embedded line breaks
-    whole, at the cost of not splitting a single file across tasks; turn it
-    off for exports known to be single-line so large files are split.
+    Columns are found by header name, in any order.  Quoted fields may hold
+    commas, doubled quotes and line breaks; outer spaces stay.  An empty field
+    is NULL.  ``multi_line`` keeps records with embedded line breaks whole, at
+    the cost of not splitting a single file across tasks; turn it off for
+    exports known to be single-line so large files are split.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
+    text = (
+        spark.read.option("header", True)
         .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
-        .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    return text.select(
+        *(F.nullif(F.col(f"`{f.name}`"), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema.fields)
+    )
