@@ -10,24 +10,19 @@ Tokens are words with A to Z lower-cased, then one end token per text.
 
 from __future__ import annotations
 
-import math
-import tempfile
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinestat.llm.count_tables import BUFFER_TOKENS, Tables, merged, part_bits_for, save, unpacked
 from cinestat.llm.storage import new_folder, stored
 from cinestat.llm.words import combine, hashed_texts
 
 START, END = np.uint64(0x5354415254), np.uint64(0xFFFFFFFF454E4421)
-BUFFER_TOKENS = 2_000_000
-PART_CHARACTERS = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -50,43 +45,6 @@ def pair_keys(first: np.ndarray, second: np.ndarray, part_bits: int) -> np.ndarr
     return (first & ~low) | (combine(first, second) & low)
 
 
-def _merged(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Distinct sorted keys, their summed counts, and a row index for each."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[len(keys) > 0], keys[1:] != keys[:-1]])[: len(keys)])
-    return keys[starts], [np.add.reduceat(c[order], starts) if len(starts) else c for c in counts], order[starts]
-
-
-def _array(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_py(), kind) for x in column)])
-
-
-def _save(folder: str, name: str, values: np.ndarray) -> None:
-    """Write one array; a repeated task replaces it by the same content."""
-    store, path = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
-    store.create_dir(path)
-    unfinished = f"{path}/_{name}-{uuid.uuid4().hex}"
-    with store.open_output_stream(unfinished) as out:
-        np.save(out, values)
-    store.move(unfinished, f"{path}/{name}.npy")
-
-
-def _load(folder: str, name: str) -> np.ndarray:
-    """Map one array; from a remote store, by way of a temporary file without a name."""
-    store, path = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
-    path = f"{path}/{name}.npy"
-    if store.get_file_info(path).type == fs.FileType.NotFound:
-        return np.zeros(0, np.uint64)
-    if isinstance(store, fs.LocalFileSystem):
-        return np.load(path, mmap_mode="r")
-    with store.open_input_stream(path) as source, tempfile.NamedTemporaryFile() as copy:
-        while block := source.read(1 << 22):
-            copy.write(block)
-        copy.flush()
-        return np.load(copy.name, mmap_mode="r")
-
-
 def discounts(counts: np.ndarray) -> tuple[float, float, float]:
     """Modified Kneser-Ney discounts from how many entries occur once to four times."""
     one, two, three, four = (max(float(x), 1.0) for x in counts)
@@ -100,7 +58,7 @@ def _count_pairs(texts: DataFrame, part_bits: int) -> DataFrame:
 
     def packed(blocks: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         first, second = (np.concatenate(x) for x in zip(*blocks, strict=True))
-        keys, (counts,), rows = _merged(pair_keys(first, second, part_bits), np.ones(len(first), np.int64))
+        keys, (counts,), rows = merged(pair_keys(first, second, part_bits), np.ones(len(first), np.int64))
         parts = (keys >> np.uint64(64 - part_bits)).astype(np.int32)
         cuts = np.flatnonzero(np.diff(parts)) + 1
         first, second = first[rows], second[rows]
@@ -127,20 +85,19 @@ def _count_pairs(texts: DataFrame, part_bits: int) -> DataFrame:
 def fit(texts: DataFrame) -> BigramModel:
     """Count all of ``texts`` (column ``text``) and store the model."""
     folder = new_folder(texts.sparkSession, "bigrams")
-    characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    bits = max(1, math.ceil(math.log2(1 + characters / PART_CHARACTERS)))
+    bits = part_bits_for(texts)
 
     def merge_pairs(key: tuple, table: pa.Table) -> pa.Table:
         part = key[0].as_py()
-        first, second, n = _array(table["first"], np.uint64), _array(table["second"], np.uint64), _array(table["n"], np.int64)
-        keys, (n,), rows = _merged(pair_keys(first, second, bits), n)
+        first, second, n = unpacked(table["first"], np.uint64), unpacked(table["second"], np.uint64), unpacked(table["n"], np.int64)
+        keys, (n,), rows = merged(pair_keys(first, second, bits), n)
         first, second = first[rows], second[rows]
-        _save(folder, f"pair-keys-{part}", keys)
-        _save(folder, f"pair-counts-{part}", n if len(n) and n.max() >= 2**32 else n.astype(np.uint32))
-        contexts, sums, _ = _merged(first, n, *((n == k).astype(np.int64) for k in (1, 2)), (n > 2).astype(np.int64))
-        _save(folder, f"context-keys-{part}", contexts)
-        _save(folder, f"context-counts-{part}", np.stack(sums, axis=1))
-        words, (before, uses), _ = _merged(second, np.ones(len(n), np.int64), n)
+        save(folder, f"pair-keys-{part}", keys)
+        save(folder, f"pair-counts-{part}", n if len(n) and n.max() >= 2**32 else n.astype(np.uint32))
+        contexts, sums, _ = merged(first, n, *((n == k).astype(np.int64) for k in (1, 2)), (n > 2).astype(np.int64))
+        save(folder, f"context-keys-{part}", contexts)
+        save(folder, f"context-counts-{part}", np.stack(sums, axis=1))
+        words, (before, uses), _ = merged(second, np.ones(len(n), np.int64), n)
         parts = (words >> np.uint64(64 - bits)).astype(np.int32)
         rows = [
             {"part": int(p), "word": words[own].tobytes(), "before": before[own].tobytes(), "n": uses[own].tobytes()}
@@ -152,9 +109,9 @@ def fit(texts: DataFrame) -> BigramModel:
 
     def merge_words(key: tuple, table: pa.Table) -> pa.Table:
         part = key[0].as_py()
-        words, (before, uses), _ = _merged(_array(table["word"], np.uint64), _array(table["before"], np.int64), _array(table["n"], np.int64))
-        _save(folder, f"word-keys-{part}", words)
-        _save(folder, f"word-counts-{part}", np.stack([before, uses], axis=1))
+        words, (before, uses), _ = merged(unpacked(table["word"], np.uint64), unpacked(table["before"], np.int64), unpacked(table["n"], np.int64))
+        save(folder, f"word-keys-{part}", words)
+        save(folder, f"word-counts-{part}", np.stack([before, uses], axis=1))
         found = [len(words), uses.sum(), before.sum(), *((before == k).sum() for k in (1, 2, 3, 4))]
         return pa.table({f"f{k}": pa.array([int(x)]) for k, x in enumerate(found)})
 
@@ -171,31 +128,7 @@ def fit(texts: DataFrame) -> BigramModel:
     return BigramModel(folder, bits, totals[1], totals[0], totals[2], discounts(occurrences), word_discounts, leftover if totals[2] else 1.0)
 
 
-class _Tables:
-    """The model's mapped arrays, opened part by part as tokens need them."""
-
-    def __init__(self, model: BigramModel):
-        self.model, self.parts = model, {}
-
-    def find(self, name: str, keys: np.ndarray, width: int) -> np.ndarray:
-        """The stored counts of each key, as rows of ``width``; zeros where absent."""
-        wanted, back = np.unique(keys, return_inverse=True)
-        out = np.zeros((len(wanted), width), np.int64)
-        parts = wanted >> np.uint64(64 - self.model.part_bits)
-        cuts = np.flatnonzero(np.diff(parts)) + 1
-        for low, high in zip([0, *cuts], [*cuts, len(wanted)], strict=True):
-            part = int(parts[low])
-            if (name, part) not in self.parts:
-                self.parts[name, part] = [_load(self.model.folder, f"{name}-{x}-{part}") for x in ("keys", "counts")]
-            held, counts = self.parts[name, part]
-            if len(held):
-                at = np.minimum(np.searchsorted(held, wanted[low:high]), len(held) - 1)
-                known = held[at] == wanted[low:high]
-                out[low:high][known] = counts[at[known]].reshape(-1, width)
-        return out[back]
-
-
-def token_scores(model: BigramModel, tables: _Tables, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def token_scores(model: BigramModel, tables: Tables, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability of each ``second`` token after its ``first``, and its count in training."""
     pair = tables.find("pair", pair_keys(first, second, model.part_bits), 1)[:, 0]
     context = tables.find("context", first, 4)
@@ -219,7 +152,7 @@ def score(docs: DataFrame, model: BigramModel, *, id_column: str = "doc_id", tex
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = _Tables(model)
+        tables = Tables(model)
         for batch in batches:
             for low, high, words, ends in hashed_texts(batch.column(1)):
                 first, second = np.insert(words, ends[:-1], START), np.insert(words, ends[1:], END)

@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
 A bounded sample of labelled texts serves as examples.  Texts are compared by
-the exact cosine of their TF-IDF vectors over the terms that go with toxic
-labels, and the nearest examples vote by their similarity.  The search uses an
-inverted index whose postings lie in blocks with a known largest weight, so
-blocks that cannot hold a near example are never scored.
+the exact cosine of their TF-IDF vectors over all their words, and the nearest
+examples vote by their similarity.  Words that go with toxic labels weigh more,
+but every other word counts too, so one such word in a long text says little.
+The search uses an inverted index whose postings lie in blocks with a known
+largest weight, so blocks that cannot hold a near example are never scored.
 """
 
 from __future__ import annotations
@@ -17,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinestat.llm.count_tables import Tables, document_frequencies
 from cinestat.llm.storage import stored
 from cinestat.llm.words import hashed_texts
 
 MAX_EXAMPLES = 3000  # of each label
-MAX_TERMS = 1000
-LEAST_CHI_SQUARE = 25.0
 NEIGHBOURS = 25
-BLOCK_EXAMPLES = 64
+BLOCK_EXAMPLES = 512
+EMPHASIS_POWER = 0.3
+PRIOR_VOTE = 0.01
 
 
 def vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -33,143 +35,183 @@ def vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return weights / np.maximum(np.linalg.norm(weights, axis=-1, keepdims=True), 1e-12)
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of the given ranges, and the range each belongs to."""
+    sizes = ends - starts
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(of)) + (starts - np.cumsum(sizes) + sizes)[of], of
+
+
 class BlockMaxIndex:
-    """Postings per term in blocks of examples, with each block's largest weight."""
-
-    def __init__(self, weights: np.ndarray):
-        # Examples led by the same terms become neighbours, which keeps the block bounds tight.
-        leading = weights.argmax(axis=1) if weights.size else np.zeros(len(weights))
-        self.order = np.lexsort((-weights.max(axis=1, initial=0), leading))
-        weights = weights[self.order]
-        self.cuts = np.arange(0, len(weights) + BLOCK_EXAMPLES, BLOCK_EXAMPLES)
-        self.postings = [(np.flatnonzero(column), column[column > 0]) for column in weights.T]
-        self.offsets = [np.searchsorted(examples, self.cuts) for examples, _ in self.postings]
-        blocks = len(self.cuts) - 1
-        padded = np.zeros((blocks * BLOCK_EXAMPLES, weights.shape[1]))
-        padded[: len(weights)] = weights
-        self.block_max = padded.reshape(blocks, BLOCK_EXAMPLES, weights.shape[1]).max(axis=1)
+    """Sparse postings per term in blocks of examples, with each block's largest weight."""
+
+    def __init__(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray):
+        """Index the entries (example, term, weight) of the examples' vectors."""
+        self.size = int(examples.max(initial=-1)) + 1
+        # Examples with the same widespread term and of like length become neighbours, which keeps the block bounds tight.
+        spread = np.bincount(terms)[terms] if len(terms) else terms
+        by_spread = np.lexsort((terms, spread, examples))
+        lengths = np.bincount(examples, minlength=self.size)
+        leading = np.full(self.size, -1)
+        leading[examples[by_spread]] = terms[by_spread]
+        self.order = np.lexsort((lengths, leading))
+        place = np.empty(self.size, np.int64)
+        place[self.order] = np.arange(self.size)
+        order = np.lexsort((place[examples], terms))
+        terms, self.examples, self.weights = terms[order], place[examples[order]].astype(np.int32), weights[order]
+        blocks = self.examples // BLOCK_EXAMPLES
+        new = np.ones(len(terms), bool)
+        new[1:] = (terms[1:] != terms[:-1]) | (blocks[1:] != blocks[:-1])
+        starts = np.flatnonzero(new)
+        self.cuts = np.append(starts, len(terms))
+        self.blocks = blocks[starts]
+        self.block_max = np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
+        self.term_cuts = np.searchsorted(terms[starts], np.arange(terms.max(initial=-1) + 2))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples with a common term, and their cosines."""
-        bounds = self.block_max[:, terms] @ weights
-        found, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= (scores[-1] if len(scores) == k else 0):
-                break
-            sums = np.zeros(BLOCK_EXAMPLES)
-            for term, weight in zip(terms, weights, strict=True):
-                low, high = self.offsets[term][block : block + 2]
-                examples, held = self.postings[term]
-                sums[examples[low:high] - self.cuts[block]] += weight * held[low:high]
-            near = np.flatnonzero(sums)
-            found, scores = np.append(found, near + self.cuts[block]), np.append(scores, sums[near])
-            best = np.lexsort((found, -scores))[:k]
-            found, scores = found[best], scores[best]
-        return self.order[found], scores
+        runs, of = _ranges(self.term_cuts[terms], self.term_cuts[terms + 1])
+        held, blocks = weights[of], self.blocks[runs]
+        bounds = np.bincount(blocks, held * self.block_max[runs], minlength=-(-self.size // BLOCK_EXAMPLES))
+
+        def sums(wanted: np.ndarray) -> np.ndarray:
+            own = wanted[blocks]
+            at, run = _ranges(self.cuts[runs[own]], self.cuts[runs[own] + 1])
+            return np.bincount(self.examples[at], held[own][run] * self.weights[at], minlength=self.size)
+
+        first = np.zeros(len(bounds), bool)
+        first[np.argsort(-bounds, kind="stable")[: 1 + -(-k // BLOCK_EXAMPLES)]] = True
+        scores = sums(first)
+        least = np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
+        scores = scores + sums(~first & (bounds * (1 + 1e-9) > least))
+        near = np.flatnonzero(scores)
+        near = near[np.lexsort((near, -scores[near]))[:k]]
+        return self.order[near], scores[near]
 
 
 @dataclass
 class ToxicityModel:
-    """Terms (sorted hashes) with their idf, and the indexed examples."""
+    """Document frequencies of all words, the examples' words (sorted hashes), and the indexed examples."""
 
+    folder: str
+    part_bits: int
+    texts: int
     terms: np.ndarray
-    idf: np.ndarray
-    index: BlockMaxIndex
-    examples: list
-    toxic: np.ndarray
-    vote: np.ndarray
+    emphasis: np.ndarray
     base_rate: float
-
-    def score(self, counts: np.ndarray) -> tuple[float, list[dict]]:
-        """Weighted share of toxic votes, and the nearest examples as evidence."""
-        terms = np.flatnonzero(counts)
+    index: BlockMaxIndex | None = None
+    examples: list | None = None
+    toxic: np.ndarray | None = None
+    even_share: float = 0.5
+
+    def weigh(self, tables: Tables, words: np.ndarray, counts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Unit vectors of adjacent texts, given by their distinct words.
+
+        Returns the place of each word among ``terms``, whether it is one, and its weight.
+        """
+        at = np.minimum(np.searchsorted(self.terms, words), max(len(self.terms) - 1, 0))
+        known = self.terms[at] == words if len(self.terms) else np.zeros(len(words), bool)
+        weights = np.log1p(counts) * (np.log((1 + self.texts) / (1 + tables.find("word", words, 1)[:, 0])) + 1)
+        weights[known] *= self.emphasis[at[known]]
+        of = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+        return at, known, weights / np.sqrt(np.bincount(of, weights**2, minlength=len(ends) - 1))[of]
+
+    def share(self, near: np.ndarray, cosines: np.ndarray) -> float:
+        """The toxic part of the votes, drawn to the base rate where votes are weak."""
+        return float((cosines @ self.toxic[near] + PRIOR_VOTE * self.base_rate) / (cosines.sum() + PRIOR_VOTE))
+
+    def score(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, list[dict]]:
+        """Toxicity from the share of toxic votes, and the nearest examples as evidence."""
         if not len(terms):
             return self.base_rate, []
-        near, cosines = self.index.nearest(terms, vectors(counts[terms], self.idf[terms]), NEIGHBOURS)
-        votes = cosines * self.vote[near]
-        score = (votes @ self.toxic[near] + self.base_rate) / (votes.sum() + 1)
+        near, cosines = self.index.nearest(terms, weights, NEIGHBOURS)
+        share = self.share(near, cosines)
+        toxic, clean = share * (1 - self.even_share), (1 - share) * self.even_share
         evidence = [{"example": self.examples[e], "similarity": float(c), "toxic": int(self.toxic[e])} for e, c in zip(near[:3], cosines, strict=False)]
-        return float(score), evidence
+        return toxic / (toxic + clean), evidence
 
 
-def _term_counts(column: pa.Array, terms: np.ndarray) -> Iterator[np.ndarray]:
-    """Per text how often it has each term."""
+def _distinct_words(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per block of texts the distinct words of each, how often it has them, and where each text's begin."""
     for first, last, words, ends in hashed_texts(column):
-        at = np.minimum(np.searchsorted(terms, words), max(len(terms) - 1, 0))
-        hits = np.flatnonzero(terms[at] == words) if len(terms) else np.zeros(0, np.int64)
-        cuts = np.searchsorted(hits, ends)
-        for k in range(last - first):
-            yield np.bincount(at[hits[cuts[k] : cuts[k + 1]]], minlength=len(terms))
+        own = [np.unique(words[ends[k] : ends[k + 1]], return_counts=True) for k in range(last - first)]
+        yield np.concatenate([w for w, _ in own]), np.concatenate([n for _, n in own]), np.cumsum([0, *(len(w) for w, _ in own)])
 
 
 def _example_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, last, words, ends in hashed_texts(batch.column(1)):
-            for k in range(last - first):
-                own = np.unique(words[ends[k] : ends[k + 1]]).view(np.int64)
-                toxic = pa.repeat(batch.column(0)[first + k], len(own))
-                yield pa.record_batch([toxic, pa.array(own)], ["toxic", "word"])
+        cells = [(w[a:b].tobytes(), n[a:b].tobytes()) for w, n, ends in _distinct_words(batch.column(2)) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        yield pa.record_batch([batch.column(0), batch.column(1), *(pa.array([c[k] for c in cells], pa.binary()) for k in (0, 1))], ["id", "toxic", "words", "counts"])
+
+
+def emphasis(terms: np.ndarray, toxic: np.ndarray, n_terms: int, clean_texts: int, toxic_texts: int) -> np.ndarray:
+    """How much more each term weighs: a root of its chi-square if it goes with toxic labels, at least 1.
+
+    ``terms`` has each example's distinct terms, ``toxic`` the label of the example.
+    """
+    a, b = (np.bincount(terms[toxic == x], minlength=n_terms).astype(float) for x in (1, 0))
+    clean, bad = float(clean_texts), float(toxic_texts)
+    spread = (a + b) * (clean + bad - a - b) * clean * bad
+    chi_square = (a * clean - b * bad) ** 2 * (clean + bad) / np.maximum(spread, 1)
+    return np.where((a * clean > b * bad) & (spread > 0), np.maximum(chi_square, 1) ** EMPHASIS_POWER, 1.0)
+
+
+def best_cut(shares: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
+    """The share that parts toxic from clean with the least weight on the wrong side; of equal ones, in the widest gap."""
+    order = np.argsort(shares, kind="stable")
+    shares, signed = shares[order], np.where(toxic[order] == 1, weights[order], -weights[order])
+    gaps = np.diff(shares)
+    if not gaps.any() or (toxic == toxic[0]).all():
+        return 0.5
+    wrong = np.where(gaps > 0, np.cumsum(signed)[:-1], np.inf)
+    best = np.lexsort((-gaps, np.round(wrong, 6)))[0]
+    return float(shares[best] + shares[best + 1]) / 2
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``labels`` (id, toxic) and the matching ``docs`` (id, text).
 
     Examples are the ``MAX_EXAMPLES`` rows of each label with the smallest id
-    hash.  Terms are words that toxic examples hold far more often than others
-    do (chi-square test); their document frequency is taken over all ``docs``.
+    hash.  Document frequencies are taken over all ``docs``.  The share of toxic
+    votes that counts as one half is the one that best parts the examples, each
+    judged by the others.
     """
     labels = labels.where("toxic in (0, 1)")
     totals = {row.toxic: row.n for row in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     chosen = [labels.where(F.col("toxic") == x).orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES) for x in (0, 1)]
-    examples = stored(docs.join(stored(chosen[0].union(chosen[1]), "examples"), "id"), "example-texts")
-    sizes = {row.toxic: row.n for row in examples.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    clean, toxic = float(sizes.get(0, 0)), float(sizes.get(1, 0))
-
-    held = examples.select("toxic", "text").mapInArrow(_example_words, "toxic int, word long")
-    held = held.groupBy("word").agg(F.sum("toxic").cast("double").alias("a"), (F.count("*") - F.sum("toxic")).cast("double").alias("b"))
-    a, b = F.col("a"), F.col("b")
-    spread = (a + b) * (clean + toxic - a - b) * clean * toxic
-    chi_square = F.try_divide((a * clean - b * toxic) ** 2 * (clean + toxic), spread)
-    terms = held.where(a * clean > b * toxic).withColumn("chi", chi_square).where(F.col("chi") >= LEAST_CHI_SQUARE)
-    terms = terms.orderBy(F.desc("chi"), "word").limit(MAX_TERMS).select("word").collect()
-    terms = np.sort(np.array([row.word for row in terms], np.int64).view(np.uint64))
-
-    def frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, texts = np.zeros(len(terms), np.int64), 0
-        for batch in batches:
-            for counts in _term_counts(batch.column(0), terms):
-                total += counts > 0
-                texts += 1
-        yield pa.record_batch([pa.array(np.arange(-1, len(terms))), pa.array(np.append(texts, total))], ["term", "n"])
-
-    found = docs.select("text").mapInArrow(frequency, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    found = {row.term: row.n for row in found.collect()}
-    idf = np.log((1 + found.get(-1, 0)) / (1 + np.array([found.get(k, 0) for k in range(len(terms))], float))) + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [c.astype(np.int64) for c in _term_counts(batch.column(2), terms)]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(counts, pa.list_(pa.int64()))], ["id", "toxic", "counts"])
-
+    examples = docs.join(stored(chosen[0].union(chosen[1]), "examples"), "id").select("id", "toxic", "text")
     kind = docs.schema["id"].dataType.simpleString()
-    rows = examples.select("id", "toxic", "text").mapInArrow(count, f"id {kind}, toxic int, counts array<long>").collect()
-    rows.sort(key=lambda row: str(row.id))
-    counts = np.array([row.counts for row in rows], float).reshape(len(rows), len(terms))
+    rows = examples.mapInArrow(_example_words, f"id {kind}, toxic int, words binary, counts binary").collect()
+    rows.sort(key=lambda row: (str(row.id), bytes(row.words)))
+
     marks = np.array([row.toxic for row in rows], np.int64)
-    # A vote stands for all labelled rows of its kind, so the balanced sample does not inflate the scores.
-    vote = np.array([totals[row.toxic] / sizes[row.toxic] for row in rows])
-    vote = vote / vote.min() if len(vote) else vote
-    without = counts.sum(axis=1) == 0
-    base_rate = float((vote * marks)[without].sum() + 0.5) / float(vote[without].sum() + 1) if len(rows) else 0.0
-    return ToxicityModel(terms, idf, BlockMaxIndex(vectors(counts, idf)), [row.id for row in rows], marks, vote, base_rate)
+    words, counts = (np.concatenate([np.zeros(0, t), *(np.frombuffer(row[c], t) for row in rows)]) for c, t in (("words", np.uint64), ("counts", np.int64)))
+    ends = np.cumsum([0, *(len(row.words) // 8 for row in rows)])
+    of = np.repeat(np.arange(len(rows)), np.diff(ends))
+    terms, at = np.unique(words, return_inverse=True)
+    sizes = np.bincount(marks, minlength=2)
+    base_rate = totals.get(1, 0) / max(sum(totals.values()), 1)
+    model = ToxicityModel(*document_frequencies(docs), docs.count(), terms, emphasis(at, marks[of], len(terms), *sizes), base_rate)
+    _, _, weights = model.weigh(Tables(model), words, counts, ends)
+    model.index, model.examples, model.toxic = BlockMaxIndex(of, at, weights), [row.id for row in rows], marks
+
+    shares = np.full(len(rows), base_rate)
+    for k in np.flatnonzero(np.diff(ends)):
+        near, cosines = model.index.nearest(at[ends[k] : ends[k + 1]], weights[ends[k] : ends[k + 1]], NEIGHBOURS + 1)
+        others = near != k
+        shares[k] = model.share(near[others], cosines[others])
+    # An example stands for all labelled rows of its kind, so the balanced sample does not inflate the scores.
+    if len(rows):
+        model.even_share = best_cut(shares, marks, np.array([totals[x] / sizes[x] for x in marks]))
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel, *, id_column: str = "doc_id", text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``toxicity`` (0 to 1) and its ``evidence`` to the id or the ``keep`` columns.
 
-    The whole text counts.  A text without any term, also an empty or NULL one,
-    gets the share of toxic texts among the examples without terms.  Columns of
-    the added names are replaced.
+    The whole text counts.  A text without any word of the examples, also an
+    empty or NULL one, gets the share of toxic texts among all labelled ones.
+    Columns of the added names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     keep = [c for c in keep or [id_column] if c not in ("toxicity", "evidence")]
@@ -179,8 +221,13 @@ def score(docs: DataFrame, model: ToxicityModel, *, id_column: str = "doc_id", t
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
+        tables = Tables(own)
         for batch in batches:
-            found = [own.score(counts) for counts in _term_counts(batch.column(place), own.terms)]
+            found = []
+            for words, counts, ends in _distinct_words(batch.column(place)):
+                at, known, weights = own.weigh(tables, words, counts, ends)
+                texts = (slice(a, b) for a, b in zip(ends[:-1], ends[1:], strict=True))
+                found += [own.score(at[text][known[text]], weights[text][known[text]]) for text in texts]
             evidence = pa.array([e for _, e in found], _evidence_type(own))
             yield pa.record_batch([*batch.columns[: len(keep)], pa.array([x for x, _ in found], pa.float64()), evidence], [*keep, "toxicity", "evidence"])
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cinestat.llm import byte_classifier, fingerprints, jaccard_join, language_model, mixing, packing, quality_rules, sharding, tool_calls, toxicity, words
+from cinestat.llm import byte_classifier, count_tables, fingerprints, jaccard_join, language_model, mixing, packing, quality_rules, sharding, tool_calls, toxicity, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 A_TO_Z = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -124,7 +124,7 @@ def test_fingerprint_probe(docs):
 def test_language_model_is_a_distribution(docs):
     texts = docs.select("text")
     model = language_model.fit(texts)
-    tables = language_model._Tables(model)
+    tables = count_tables.Tables(model)
     seen = {w for r in texts.collect() for w in word_list(r.text)}
     _, _, hashes, _ = next(words.hashed_texts(pa.array([" ".join(sorted(seen)) + " never-seen"])))
     following = np.append(hashes, language_model.END)
@@ -171,7 +171,7 @@ def test_block_max_search_equals_full_scan():
     counts = draw.poisson(0.1, (500, 40))
     idf = draw.uniform(1, 5, 40)
     weights = toxicity.vectors(counts, idf)
-    index = toxicity.BlockMaxIndex(weights)
+    index = toxicity.BlockMaxIndex(*np.nonzero(weights), weights[weights > 0])
     for query in draw.poisson(0.1, (50, 40)):
         terms = np.flatnonzero(query)
         if len(terms):
@@ -196,6 +196,18 @@ def test_toxicity_and_quality_learn_marked_words(spark):
     assert all((found[k] >= 0.5) == (k % 4 != 0) for k in range(240)) and found[900] == found[901]
 
 
+def test_one_insult_in_a_long_clean_text_is_not_toxic(spark):
+    """The texts and the insult are invented for this test."""
+    from pyspark.sql import functions as F
+
+    rows = [(k, sentence(k, 60) + (" blockhead" * 2 if k % 3 == 0 else "")) for k in range(180)]
+    rows += [(900, sentence(900, 5000) + " blockhead"), (901, sentence(901, 60) + " blockhead blockhead")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(180)], "doc_id long, toxic int")
+    found = {r.doc_id: r.toxicity for r in toxicity.learn_and_score(docs, labels, F.lit(False)).collect()}
+    assert found[900] < 0.5 <= found[901]
+
+
 def test_byte_scores_do_not_depend_on_neighbours():
     scorer = byte_classifier.ByteScorer(byte_classifier._start(0))
     texts = ["abc", "", "hello world " * 100, "x" * 256, "y" * 257, None]
