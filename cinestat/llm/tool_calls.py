@@ -9,6 +9,8 @@ schema, and each exchange is written as canonical JSON.
 from __future__ import annotations
 
 import json
+import re
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,22 +27,89 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def schema_errors(value: object, schema: dict, path: str = "arguments") -> list[str]:
-    """What breaks the schema: type, enum, required, properties, additionalProperties and items are checked."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or (isinstance(value, bool) and kind in ("integer", "number"))):
-        return [f"{path}: not of type {kind}"]
-    found = [f"{path}: not an allowed value"] if "enum" in schema and value not in schema["enum"] else []
+NUMBER = (int, float)
+# Per keyword the values it speaks of, and whether one meets it.
+CHECKS = {
+    "enum": (object, lambda value, allowed: canonical(value) in map(canonical, allowed)),
+    "const": (object, lambda value, only: canonical(value) == canonical(only)),
+    "minimum": (NUMBER, lambda value, least: value >= least),
+    "maximum": (NUMBER, lambda value, most: value <= most),
+    "exclusiveMinimum": (NUMBER, lambda value, bound: value > bound),
+    "exclusiveMaximum": (NUMBER, lambda value, bound: value < bound),
+    "multipleOf": (NUMBER, lambda value, step: Decimal(str(value)) % Decimal(str(step)) == 0),
+    "minLength": (str, lambda value, least: len(value) >= least),
+    "maxLength": (str, lambda value, most: len(value) <= most),
+    "pattern": (str, lambda value, pattern: re.search(pattern, value) is not None),
+    "minItems": (list, lambda value, least: len(value) >= least),
+    "maxItems": (list, lambda value, most: len(value) <= most),
+    "uniqueItems": (list, lambda value, unique: not unique or len(set(map(canonical, value))) == len(value)),
+    "minProperties": (dict, lambda value, least: len(value) >= least),
+    "maxProperties": (dict, lambda value, most: len(value) <= most),
+}
+FAULTS = {"enum": "not an allowed value", "const": "not an allowed value"}
+NESTED = {"type", "required", "properties", "additionalProperties", "items", "anyOf", "oneOf", "allOf", "not"}
+REMARKS = {"title", "description", "default", "examples", "$schema", "$id", "$comment", "deprecated", "readOnly", "writeOnly"}
+UNCHECKED = " is not checked"
+
+
+def _has_type(value: object, kind: str) -> bool:
+    return isinstance(value, TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
+
+def _check(value: object, keyword: str, wanted: object, path: str) -> list[str]:
+    """What one keyword of ``CHECKS`` finds; a keyword that makes no sense is reported as unchecked."""
+    kind, meets = CHECKS[keyword]
+    if not isinstance(value, kind) or (isinstance(value, bool) and kind is NUMBER):
+        return []
+    try:
+        if isinstance(wanted, bool) and keyword not in ("const", "uniqueItems"):
+            return [f"{path}: {keyword}{UNCHECKED}"]
+        return [] if meets(value, wanted) else [f"{path}: {FAULTS.get(keyword, 'breaks ' + keyword)}"]
+    except (TypeError, ArithmeticError, re.error):
+        return [f"{path}: {keyword}{UNCHECKED}"]
+
+
+def _combined(value: object, schema: dict, path: str) -> list[str]:
+    """What anyOf, oneOf, allOf and not find; where unchecked keywords decide, these are reported."""
+    found = [e for part in schema.get("allOf", []) for e in schema_errors(value, part, path)]
+    for keyword in ("anyOf", "oneOf", "not"):
+        if keyword not in schema:
+            continue
+        parts = [schema[keyword]] if keyword == "not" else schema[keyword]
+        results = [schema_errors(value, part, path) for part in parts]
+        met = results.count([])
+        open_points = [e for errors in results if errors and all(e.endswith(UNCHECKED) for e in errors) for e in errors]
+        sound = {"anyOf": met > 0, "oneOf": met == 1 and not open_points, "not": met == 0 and not open_points}[keyword]
+        broken = {"anyOf": not open_points, "oneOf": met > 1 or not open_points, "not": met > 0}[keyword]
+        if not sound:
+            found += [f"{path}: breaks {keyword}"] if broken else open_points
+    return found
+
+
+def schema_errors(value: object, schema: dict | bool, path: str = "arguments") -> list[str]:
+    """What breaks the JSON schema, and which of its keywords are not checked."""
+    if isinstance(schema, bool):
+        return [] if schema else [f"{path}: not allowed"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    found = [f"{path}: type {kind}{UNCHECKED}" for kind in kinds if kind not in TYPES]
+    if kinds and not found and not any(_has_type(value, kind) for kind in kinds):
+        return [f"{path}: not of type {' or '.join(kinds)}"]
+    found += [e for keyword in CHECKS if keyword in schema for e in _check(value, keyword, schema[keyword], path)]
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         found += [f"{path}.{name}: missing" for name in schema.get("required", []) if name not in value]
-        if schema.get("additionalProperties") is False:
+        if others is False:
             found += [f"{path}.{name}: unknown" for name in sorted(value.keys() - known.keys())]
-        for name in sorted(value.keys() & known.keys()):
-            found += schema_errors(value[name], known[name], f"{path}.{name}")
-    if isinstance(value, list) and "items" in schema:
-        found += [e for k, item in enumerate(value) for e in schema_errors(item, schema["items"], f"{path}[{k}]")]
-    return found
+        for name in sorted(value.keys() if isinstance(others, dict) else value.keys() & known.keys()):
+            found += schema_errors(value[name], known.get(name, others), f"{path}.{name}")
+    items = schema.get("items", True)
+    if isinstance(items, list):
+        found.append(f"{path}: items as a list{UNCHECKED}")
+    elif isinstance(value, list):
+        found += [e for k, item in enumerate(value) for e in schema_errors(item, items, f"{path}[{k}]")]
+    found += _combined(value, schema, path)
+    return found + [f"{path}: {keyword}{UNCHECKED}" for keyword in sorted(schema.keys() - CHECKS.keys() - NESTED - REMARKS)]
 
 
 def _parsed(text: str | None) -> object:
@@ -61,6 +130,10 @@ def _format(call_id: pd.Series, name: pd.Series, arguments: pd.Series, result: p
     return pd.DataFrame(rows, columns=["errors", "message"])
 
 
+def _result_message(call_id: pd.Series, content: pd.Series) -> pd.Series:
+    return pd.Series([canonical({"id": own_id, "name": None, "arguments": None, "result": answer}) for own_id, answer in zip(call_id, content, strict=True)], dtype=object)
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, level): one more than the highest level among the calls it needs.
 
@@ -81,20 +154,22 @@ def call_levels(calls: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call, in the order (conv_id, level, turn, call_id) when sorted so.
+    """One row per call and per result without a call, in the order (conv_id, level, turn, call_id) when sorted so.
 
     ``calls``: conv_id, call_id, turn, name, arguments (JSON), needs (ids of the
     calls whose results it uses).  ``results``: conv_id, call_id, turn, content.
     ``schemas``: name, schema (JSON); the smallest text counts if a name repeats.
 
-    ``answered`` tells whether a result exists; of several, the earliest counts.
+    ``answered`` tells whether a result exists; of several, the earliest counts
+    and ``further_results`` is the number of the others.  A result that matches
+    no call is a row of its own with an error, its turn and its content.
     ``errors`` lists what is wrong with the arguments, needs that name no call,
     and circles; it is empty for a sound call.  Repeated calls stay repeated
     rows.  A call without identifier is never answered.  Other columns of the
     inputs are ignored.
     """
     calls = stored(calls.select(*KEY, "turn", "name", "arguments", F.coalesce("needs", F.array().cast("array<string>")).alias("needs")), "calls")
-    first = results.groupBy(*KEY).agg(F.min(F.struct(F.col("turn").isNull(), "turn", "content")).alias("first"))
+    first = results.groupBy(*KEY).agg(F.min(F.struct(F.col("turn").isNull(), "turn", "content")).alias("first"), (F.count("*") - 1).alias("further"))
     schemas = schemas.groupBy("name").agg(F.min("schema").alias("schema"))
     known = calls.select("conv_id", F.col("call_id").alias("need")).distinct()
     missing = calls.select(*KEY, F.explode("needs").alias("need")).distinct().join(known, ["conv_id", "need"], "left_anti")
@@ -106,7 +181,14 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         F.when(F.col("missing") > 0, F.lit("needs: unknown call")),
         F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), F.lit("call_id: missing")).when(F.col("level").isNull(), F.lit("needs: circle")),
     ))
-    return rows.select(
+    linked = rows.select(
         "conv_id", "call_id", "turn", "level", "name", F.col("first").isNotNull().alias("answered"),
         F.concat("found.errors", extra).alias("errors"), F.col("found.message").alias("message"),
+        F.coalesce("further", F.lit(0)).cast("long").alias("further_results"),
     )
+    lost = results.join(calls.select(*KEY).distinct(), KEY, "left_anti")
+    message = F.pandas_udf(_result_message, "string")
+    return linked.unionByName(lost.select(
+        "conv_id", "call_id", "turn", F.lit(None).cast("int").alias("level"), F.lit(None).cast("string").alias("name"), F.lit(True).alias("answered"),
+        F.array(F.lit("result: no such call")).alias("errors"), message("call_id", "content").alias("message"), F.lit(0).cast("long").alias("further_results"),
+    ))

@@ -227,11 +227,35 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     schemas = spark.createDataFrame([("find", schema)], "name string, schema string")
     rows = tool_calls.link_tool_calls(calls, results, schemas).collect()
     own = {r.call_id: r for r in rows}
-    assert len(rows) == 7 and [own[c].level for c in "abcde"] == [0, 1, 2, None, None]
+    assert len(rows) == 8 and [own[c].level for c in "abcde"] == [0, 1, 2, None, None]
     assert own["a"].errors == [] and own["a"].message == '{"arguments":{"q":"x"},"id":"a","name":"find","result":"early"}'
     assert own["b"].errors == ["arguments.z: unknown", "arguments.q: not of type string"] and not own["b"].answered
     assert own["c"].errors == ["name: unknown tool", "needs: unknown call"] and own["d"].errors == ["needs: circle"]
     assert own[None].errors == ["name: unknown tool", "call_id: missing"]
+    assert own["x"].errors == ["result: no such call"] and own["x"].message == '{"arguments":null,"id":"x","name":null,"result":"lost"}'
+    assert own["a"].further_results == 1 and own["b"].further_results == own["x"].further_results == 0
+
+
+@pytest.mark.parametrize(
+    ("value", "schema", "errors"),
+    [
+        (3, {"type": ["integer", "null"], "minimum": 3}, []),
+        ("3", {"type": ["integer", "null"]}, ["a: not of type integer or null"]),
+        (2, {"minimum": 3, "multipleOf": 2}, ["a: breaks minimum"]),
+        ("abc", {"pattern": "^b", "maxLength": 3}, ["a: breaks pattern"]),
+        ([1, 1], {"uniqueItems": True, "items": {"enum": [1]}}, ["a: breaks uniqueItems"]),
+        (True, {"enum": [1]}, ["a: not an allowed value"]),
+        ("x", {"anyOf": [{"type": "integer"}, {"const": "x"}]}, []),
+        ("y", {"anyOf": [{"type": "integer"}, {"const": "x"}]}, ["a: breaks anyOf"]),
+        (1, {"oneOf": [{"minimum": 0}, {"maximum": 2}]}, ["a: breaks oneOf"]),
+        (1, {"not": {"type": "integer"}}, ["a: breaks not"]),
+        ({"b": "c"}, {"additionalProperties": {"type": "integer"}}, ["a.b: not of type integer"]),
+        (1, {"title": "n", "$ref": "#/x"}, ["a: $ref is not checked"]),
+        (1, {"not": {"$ref": "#/x"}}, ["a: $ref is not checked"]),
+    ],
+)
+def test_schema_keywords(value, schema, errors):
+    assert tool_calls.schema_errors(value, schema, "a") == errors
 
 
 def test_empty_tables(spark):
