@@ -237,18 +237,20 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     return out.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), own.alias("component_id"))
 
 
-def one_of_each(docs: DataFrame, *, id_column: str = "doc_id", **options: object) -> DataFrame:
-    """The rows that stay when each class keeps only the document that names it.
+def one_of_each(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **options: object) -> DataFrame:
+    """The rows that stay when each class keeps only one document.
 
-    Of repeated rows with that id one stays.  Rows without id cannot be named
-    and all stay.
+    That is the one with the smallest id, rows without id coming last; a hash
+    of the text decides between equal ids, so different texts may share an id.
+    Of repeated rows one stays.  Rows with neither id nor words all stay.
     """
-    classes = near_duplicates(docs, id_column=id_column, **options)
-    named = classes.where(F.col(id_column) == F.col("component_id")).groupBy(id_column).agg(F.count("*").alias("rows"))
-    named = stored(named, "representatives")
-    unnamed = docs.where(F.col(id_column).isNull())
-    kept = docs.join(named.where("rows = 1"), id_column, "left_semi").union(unnamed)
-    repeated = named.where("rows > 1")
-    if repeated.isEmpty():
-        return kept
-    return kept.union(docs.join(repeated, id_column, "left_semi").dropDuplicates([id_column]))
+    key = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(F.coalesce(text_column, F.lit(""))).alias("text_hash"))
+    keyed = docs.withColumn("_key", key)
+    classes = near_duplicates(keyed, id_column="_key", text_column=text_column, **options)
+    chosen = classes.where(F.col("_key") == F.col("component_id")).groupBy("_key").agg(F.count("*").alias("rows"), F.max("n_shingles").alias("n"))
+    chosen = stored(chosen.select("_key", ((F.col("rows") > 1) & ((F.col("n") > 0) | ~F.col("_key.unnamed"))).alias("repeated")), "representatives")
+    kept = keyed.join(chosen.where("not repeated"), "_key", "left_semi")
+    repeated = chosen.where("repeated")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+    return kept.select(*docs.columns)

@@ -67,6 +67,16 @@ def test_one_document_of_each_class_stays(docs):
     assert 0 in ids and 1 not in ids and 99 not in ids and ids.count(3) == 1 and {4, 5} <= set(ids)
 
 
+def test_reused_and_missing_ids_keep_one_document_of_each_class(spark):
+    """Invented texts: two that share an id, copies without id, and rows with neither id nor words."""
+    a, b, c = (sentence(k, 80) for k in (1, 2, 3))
+    rows = [(1, a), (1, b), (2, a + " extra"), (None, b), (None, c), (None, c), (None, c + " extra"), (None, ""), (None, None)]
+    kept = jaccard_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept if r.doc_id) == sorted([(1, a), (1, b)])
+    unnamed = [r.text for r in kept if r.doc_id is None]
+    assert len(unnamed) == 3 and {"", None} < set(unnamed) and sum((t or "").startswith(c) for t in unnamed) == 1
+
+
 def test_quality_counts_equal_plain_ones(docs):
     def counts(text):
         text = text or ""
