@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.llm import byte_classifier, fingerprints, jaccard_join, language_model, mixing, packing, quality_rules, sharding, toxicity
+from cinestat.llm import byte_classifier, fill_in_middle, fingerprints, jaccard_join, language_model, mixing, packing, quality_rules, secret_scan, sharding, term_audit, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +72,30 @@ def shard_places(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of each document in a reproducible shuffle into 16 equal shards."""
     placed = sharding.shard_rows(_documents(spark, folder))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ, pair by pair and by their typical terms."""
+    return term_audit.audit_sources(_documents(spark, folder))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and place of the secrets in each document."""
+    found = secret_scan.find_secrets(_documents(spark, folder))
+    written = F.filter("spans", lambda s: s["kind"] != "random")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, secret_scan.PATTERNS), F.sha2(listed(written), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Form, lengths and digests of each document cut for infilling, and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(_documents(spark, folder))
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
