@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
+from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,28 +35,41 @@ def comma_tokens(c: Column | str) -> Column:
     return F.transform(F.split(_col(c), ","), strip_ws)
 
 
-def term_pattern(term: str, match: str) -> str:
-    """Java regex for one blocked term under its matching rule.
+def any_of(terms: Iterable[str]) -> str:
+    """Pattern for any of the terms that reads a shared beginning only once.
 
-    ``word``: the whole word, any letter case; ``stem``: a word starting with
-    the term, any letter case; ``anywhere``: the literal substring.  Word edges
-    are string ends or characters other than letters, digits and underscore.
+    At each place of a text the branches differ in their first character, so the
+    cost hardly grows with the number of terms.
     """
-    quoted = re.escape(term)
-    if match == "word":
-        return rf"(?iu:(?<!{WORD_CHAR}){quoted}(?!{WORD_CHAR}))"
-    if match == "stem":
-        return rf"(?iu:(?<!{WORD_CHAR}){quoted})"
-    if match == "anywhere":
-        return f"(?:{quoted})"
-    raise ValueError(f"unknown match rule {match!r} for term {term!r}")
+    terms = sorted(set(terms))
+    shared = os.path.commonprefix(terms)
+    rest = [t[len(shared):] for t in terms]
+    branches = [any_of(own) for _, own in groupby(filter(None, rest), key=lambda t: t[0])]
+    if not branches:
+        return re.escape(shared)
+    return f"{re.escape(shared)}(?:{'|'.join(branches)}){'?' if '' in rest else ''}"
 
 
 def terms_pattern(terms: list[tuple[str, str]]) -> str | None:
-    """One alternation for a list of (term, match) pairs; None when empty."""
-    if not terms:
-        return None
-    return "|".join(term_pattern(t, m) for t, m in sorted(terms))
+    """One Java regex for (term, match) pairs; None when there are none.
+
+    ``word``: the whole word, any letter case; ``stem``: a word starting with
+    the term, any letter case; ``anywhere``: the literal substring.  Word edges
+    are string ends or characters other than letters, digits and underscore.
+    """
+    by_rule: dict[str, list[str]] = {"word": [], "stem": [], "anywhere": []}
+    for term, match in terms:
+        if match not in by_rule:
+            raise ValueError(f"unknown match rule {match!r} for term {term!r}")
+        by_rule[match].append(term if match == "anywhere" else term.lower())
+    edged = [any_of(by_rule[rule]) + end for rule, end in (("word", f"(?!{WORD_CHAR})"), ("stem", "")) if by_rule[rule]]
+    parts = []
+    if edged:
+        initials = "".join(sorted({re.escape(t[0]) for t in by_rule["word"] + by_rule["stem"]}))
+        parts.append(f"(?iu:(?=[{initials}])(?<!{WORD_CHAR})(?:{'|'.join(edged)}))")
+    if by_rule["anywhere"]:
+        parts.append(any_of(by_rule["anywhere"]))
+    return "|".join(parts) or None
 
 
 def scope_slug(c: Column | str, all_scope: str = "__ALL__") -> Column:

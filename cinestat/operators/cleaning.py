@@ -9,9 +9,6 @@ its rows as they are and only parses its two metrics and the premiere date.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,50 +21,19 @@ FINANCIAL_FLOOR = 50_000.0
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
-@dataclass(frozen=True)
-class BlockedTerms:
-    """The content filter: one regex for all rules plus the case-folded terms.
-
-    The terms serve as a cheap substring prefilter, so only texts holding a
-    term at all go through the word-boundary regex.
-    """
-
-    pattern: str | None
-    needles: tuple[str, ...]
-
-
-def _folded_term(term: str) -> str:
-    return term.upper().replace("İ", "I").lower().replace("ς", "σ")
-
-
-def _folded(text: Column) -> Column:
-    """Text in which letters that differ by case alone are equal, such as s and the long s.
-
-    The regex treats the dotted capital I and both forms of small sigma alike.
-    """
-    capital = F.replace(F.upper(text), F.lit("İ"), F.lit("I"))
-    return F.replace(F.lower(capital), F.lit("ς"), F.lit("σ"))
-
-
-def blocked_pattern(blocked_terms: DataFrame) -> BlockedTerms:
+def blocked_pattern(blocked_terms: DataFrame) -> str | None:
     """Content filter built from the blocked-terms table, a list kept by hand."""
     rows = blocked_terms.select("term", "match").collect()
-    pairs = [(r["term"], r["match"]) for r in rows if r["term"]]
-    return BlockedTerms(terms_pattern(pairs), tuple(sorted({_folded_term(t) for t, _ in pairs})))
+    return terms_pattern([(r["term"], r["match"]) for r in rows if r["term"]])
 
 
-def matches_blocked(c: Column | str, blocked: BlockedTerms | None) -> Column:
+def matches_blocked(c: Column | str, pattern: str | None) -> Column:
     """True when the text holds a blocked term; NULL text counts as empty."""
     x = F.col(c) if isinstance(c, str) else c
-    if blocked is None or blocked.pattern is None:
-        return F.lit(False)
-    text = F.coalesce(x, F.lit(""))
-    folded = _folded(text)
-    prefilter = reduce(lambda a, b: a | b, [folded.contains(F.lit(t)) for t in blocked.needles])
-    return prefilter & text.rlike(blocked.pattern)
+    return F.lit(False) if pattern is None else F.coalesce(x.rlike(pattern), F.lit(False))
 
 
-def blocked_titles(raw: DataFrame, pattern: BlockedTerms | None) -> DataFrame:
+def blocked_titles(raw: DataFrame, pattern: str | None) -> DataFrame:
     """Catalogue rows removed by the content filter, with where the match was."""
     flagged = raw.select(
         "show_id",
@@ -78,9 +44,9 @@ def blocked_titles(raw: DataFrame, pattern: BlockedTerms | None) -> DataFrame:
     return flagged.filter(F.col("in_title") | F.col("in_description"))
 
 
-def drop_blocked(raw: DataFrame, pattern: BlockedTerms | None) -> DataFrame:
+def drop_blocked(raw: DataFrame, pattern: str | None) -> DataFrame:
     """Remove rows whose title or description holds a blocked term."""
-    if pattern is None or pattern.pattern is None:
+    if pattern is None:
         return raw
     return raw.filter(~(matches_blocked("title", pattern) | matches_blocked("description", pattern)))
 
@@ -111,7 +77,7 @@ CLEAN_CATALOGUE_COLUMNS = [
 ]
 
 
-def clean_catalogue(raw: DataFrame, pattern: BlockedTerms | None, floor: float = FINANCIAL_FLOOR) -> DataFrame:
+def clean_catalogue(raw: DataFrame, pattern: str | None, floor: float = FINANCIAL_FLOOR) -> DataFrame:
     """One row per (film, listed production country) with parsed measures.
 
     Order of steps: content filter; drop ``rating``/``duration``; keep rows with

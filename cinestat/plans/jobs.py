@@ -12,8 +12,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinestat.operators import cleaning, engagement as eng, explore, insights, market, marts
-from cinestat.operators import quality, similarity, stats
+from cinestat.operators import cleaning, clusters, damped, engagement as eng, estimates, explore, insights
+from cinestat.operators import market, marts, quality, similarity, stats
 from cinestat.plans.inputs import Inputs
 from cinestat.sources.store import TableStore, shared_root
 
@@ -364,6 +364,20 @@ def engagement_insights_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- exploration
 
 
+def genre_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    return clusters.genre_clusters(marts.genre_stats(_clean(spark, folder)))
+
+
+def damped_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    yearly = _written(spark, folder, "yearly_trend", marts.yearly_trend(_clean(spark, folder)))
+    return damped.damped_forecast(yearly)
+
+
+def revenue_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
+    films = estimates.estimated_films(_clean(spark, folder))
+    return estimates.revenue_estimate(_written(spark, folder, "estimated_films", films))
+
+
 def talent_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return explore.talent_stats(_clean(spark, folder))
 

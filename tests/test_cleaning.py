@@ -1,9 +1,12 @@
 """Cleaning rules on hand-made rows."""
 
+import random
+import re
+
 from pyspark.sql import functions as F
 
 from cinestat.functions.numeric import clamp_roi, round_half_even
-from cinestat.operators.cleaning import blocked_pattern, blocked_titles, clean_catalogue, clean_engagement
+from cinestat.operators.cleaning import blocked_pattern, blocked_titles, clean_catalogue, clean_engagement, matches_blocked
 from cinestat.operators.marts import period_of
 from tests.fixtures import blocked, catalogue, engagement, film
 
@@ -68,3 +71,18 @@ def test_periods_and_display_rounding(spark):
     out = vals.select(clamp_roi("x").alias("c"), round_half_even("x", 2).alias("r")).collect()
     assert [r.c for r in out[:3]] == [None, 999.0, None]
     assert [r.r for r in out[3:]] == [5.6, 0.12]
+
+
+def test_many_terms_match_like_each_alone(spark):
+    """A long list finds what its terms find one by one; words and terms are random letters."""
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choice("abcdé") for _ in range(draw.randint(1, 6)))
+    terms = [(word(), draw.choice(["word", "stem", "anywhere"])) for _ in range(60)] + [("a.b", "word"), ("[x", "anywhere"), ("c-d", "stem")]
+    texts = [draw.choice([" ", "_", "-", "."]).join(word() for _ in range(3)).title() for _ in range(300)] + ["xa.b", "A.B!", "axb", "[x", "c-dé"]
+    edge = r"(?<!\w)"
+    alone = {"word": lambda t: re.compile(edge + re.escape(t) + r"(?!\w)", re.I), "stem": lambda t: re.compile(edge + re.escape(t), re.I),
+             "anywhere": lambda t: re.compile(re.escape(t))}
+    rules = [alone[match](t) for t, match in terms]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [r[0] for r in rows.select(matches_blocked("text", blocked_pattern(blocked(spark, terms)))).collect()]
+    assert found == [any(rule.search(t) for rule in rules) for t in texts]
