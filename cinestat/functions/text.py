@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -25,6 +25,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space."""
     return F.regexp_replace(_col(c), _EDGE_WS, "")

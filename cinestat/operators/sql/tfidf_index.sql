@@ -1,3 +1,2 @@
--- uses: clean_catalogue, weighted_corpus, _term_counts, text_vocabulary
-SELECT show_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY show_id)) AS weight
-FROM (SELECT t.show_id, t.term, t.tf * v.idf AS w FROM _term_counts t JOIN text_vocabulary v ON v.term = t.term)
+-- uses: clean_catalogue, weighted_corpus, _term_counts, text_vocabulary, _title_weights
+SELECT show_id, term, weight FROM _title_weights

@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from cinestat.operators import cleaning, clusters, damped, engagement as eng, estimates, explore, insights
-from cinestat.operators import market, marts, quality, similarity, stats
+from cinestat.operators import market, marts, neighbours, quality, similarity, stats
 from cinestat.plans.inputs import Inputs
 from cinestat.sources.store import TableStore, shared_root
 
@@ -419,26 +419,27 @@ def weighted_corpus_job(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.weighted_corpus(_docs(spark, folder))
 
 
-def _index_parts(spark: SparkSession, folder: str,
-                 docs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Term counts and vocabulary; documents and counts are stored, as both are read more than once."""
-    docs = docs or _written(spark, folder, "title_documents", _docs(spark, folder))
-    counts = similarity.term_counts(docs, Inputs(spark, folder).stop_terms)
-    counts = _written(spark, folder, "term_counts", counts)
-    return counts, similarity.text_vocabulary(docs, counts)
+def _vocabulary(spark: SparkSession, folder: str, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Term counts, stored as they are read twice, and the vocabulary."""
+    counts = _written(spark, folder, "term_counts", similarity.term_counts(docs))
+    return counts, similarity.text_vocabulary(counts, Inputs(spark, folder).stop_terms)
 
 
 def text_vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _index_parts(spark, folder)[1]
+    return _vocabulary(spark, folder, _docs(spark, folder))[1]
 
 
-def build_index(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
-    """Rebuild the TF-IDF postings from the current inputs and store them."""
-    return _written(spark, folder, "tfidf_index", similarity.tfidf_index(*_index_parts(spark, folder, docs)))
+def title_index(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Title documents, their vectors and the numbered terms, rebuilt from the current inputs and stored."""
+    docs = _written(spark, folder, "title_documents", _docs(spark, folder))
+    counts, vocabulary = _vocabulary(spark, folder, docs)
+    terms = _written(spark, folder, "index_terms", similarity.numbered_terms(vocabulary))
+    return docs, _written(spark, folder, "title_vectors", similarity.title_vectors(counts, terms)), terms
 
 
 def tfidf_index_job(spark: SparkSession, folder: str) -> DataFrame:
-    return build_index(spark, folder)
+    _, vectors, terms = title_index(spark, folder)
+    return _written(spark, folder, "tfidf_index", similarity.tfidf_index(vectors, terms))
 
 
 def resolve_titles_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,12 +447,19 @@ def resolve_titles_job(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.resolve_titles(inp.title_queries, _docs(spark, folder))
 
 
-def similar_titles_job(spark: SparkSession, folder: str) -> DataFrame:
-    inp = Inputs(spark, folder)
-    docs = _written(spark, folder, "title_documents", _docs(spark, folder))
-    index = build_index(spark, folder, docs)
-    resolved = _written(spark, folder, "resolved_titles", similarity.resolve_titles(inp.title_queries, docs))
-    return similarity.similar_titles(inp.title_queries, resolved, docs, index)
+def similar_titles_job(spark: SparkSession, folder: str, approximate: bool = False) -> DataFrame:
+    requests = Inputs(spark, folder).title_queries
+    docs, vectors, _ = title_index(spark, folder)
+    resolved = _written(spark, folder, "resolved_titles", similarity.resolve_titles(requests, docs))
+    leaders = None
+    if approximate:
+        leaders = tuple(_written(spark, folder, name, df) for name, df in zip(
+            ("title_leaders", "title_followers"), neighbours.leader_index(vectors), strict=True))
+    return similarity.similar_titles(requests, resolved, docs, vectors, leaders)
+
+
+def similar_titles_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    return similar_titles_job(spark, folder, approximate=True)
 
 
 def search_titles_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Text index and recommendation behaviour on small made-up corpora."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from cinestat.operators import similarity
+from cinestat.operators import neighbours, similarity
 from cinestat.operators.cleaning import clean_catalogue
 from cinestat.sources.raw import STOP_TERMS_SCHEMA, TITLE_QUERIES_SCHEMA
+from cinestat.plans import jobs
+from tests.conftest import data_dir
 from tests.fixtures import catalogue, film
 
 
@@ -15,9 +18,10 @@ def _queries(spark, rows):
 
 def _index(spark, clean, stops=()):
     docs = similarity.title_documents(clean)
+    counts = similarity.term_counts(docs)
     stop = spark.createDataFrame([(s,) for s in stops], STOP_TERMS_SCHEMA)
-    tf = similarity.term_counts(docs, stop)
-    return docs, similarity.tfidf_index(tf, similarity.text_vocabulary(docs, tf))
+    terms = similarity.numbered_terms(similarity.text_vocabulary(counts, stop))
+    return docs, similarity.title_vectors(counts, terms)
 
 
 def test_zero_scores_fill_a_shortfall(spark):
@@ -39,10 +43,7 @@ def test_cosine_matches_direct_calculation(spark):
         rows.append(film(i + 1, title=f"T{i + 1}", genres="", description=text, director="d"))
     clean = clean_catalogue(catalogue(spark, rows), None)
     docs, index = _index(spark, clean, stops=["d"])
-    weights = {(r.show_id, r.term): r.weight for r in index.collect()}
-    vec = {}
-    for (sid, term), w in weights.items():
-        vec.setdefault(sid, {})[term] = w
+    vec = {r.show_id: dict(zip(r.terms, r.weights)) for r in index.collect()}
     for sid, v in vec.items():
         assert abs(sum(w * w for w in v.values()) - 1.0) < 1e-12
     q = _queries(spark, [(1, "recommend", "T1", 20)])
@@ -87,3 +88,50 @@ def test_seed_pick_comes_from_popular_end(spark):
     approx = similarity.popular_seed_titles(docs, n=6, approx_accuracy=10_000).collect()
     assert all(r.show_id >= threshold - 2 for r in approx)
     assert docs.filter(F.col("popularity") >= threshold).count() == 6
+
+
+def test_titles_with_one_id_stay_apart(spark):
+    rows = [film(1, title="Ash", genres="Noir", description="harbour murder"), film(2, title="Birch", genres="Noir", description="harbour murder"),
+            film(2, title="Cedar", genres="Farce", description="wedding cake"), film(3, title="Dogwood", genres="Farce", description="wedding cake")]
+    docs, vectors = _index(spark, clean_catalogue(catalogue(spark, rows), None), stops=["unknown"])
+    q = _queries(spark, [(1, "recommend", "ash", 3), (2, "recommend", "cedar", 3), (3, "recommend", "r", None)])
+    resolved = similarity.resolve_titles(q, docs)
+    assert {r.query_id: r.title for r in resolved.collect()} == {1: "Ash", 2: "Cedar", 3: "Birch"}
+    found = {}
+    for r in similarity.similar_titles(q, resolved, docs, vectors).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append((r.title, r.similarity))
+    assert found[1] == [("Birch", 1.0), ("Cedar", 0.0), ("Dogwood", 0.0)] and found[2] == [("Dogwood", 1.0), ("Ash", 0.0), ("Birch", 0.0)]
+
+
+@pytest.mark.parametrize("block", [7, 4096])
+def test_blocks_and_bounds_do_not_change_the_nearest_titles(spark, monkeypatch, block):
+    """Random vectors with a few very common terms, some of them equal."""
+    draw = np.random.default_rng(block)
+    rows = []
+    for k in range(150):
+        terms = np.unique(np.concatenate([draw.integers(0, 4, 2), draw.integers(4, 60, 5)]))
+        weights = draw.random(len(terms)) * np.where(terms < 4, 0.1, 1)
+        rows.append((k // 2, f"T{k}", terms.tolist(), (weights / np.linalg.norm(weights)).tolist()))
+    rows += [(90, f"copy {k}", *rows[0][2:]) for k in range(30)]
+    vectors = spark.createDataFrame(rows, "show_id long, title string, terms array<int>, weights array<double>")
+    monkeypatch.setattr(neighbours, "BLOCK_TITLES", block)
+    found = {}
+    for r in neighbours.exact_neighbours(vectors, vectors, 5).collect():
+        found.setdefault(r.seed_title, []).append((-round(r.sim, 9), r.show_id, r.title))
+    full = np.zeros((len(rows), 60))
+    for k, (_, _, terms, weights) in enumerate(rows):
+        full[k, terms] = weights
+    for k, scores in enumerate(full @ full.T):
+        want = sorted((-round(s, 9), r[0], r[1]) for j, (s, r) in enumerate(zip(scores, rows)) if j != k and s > 1e-12)[:5]
+        got = sorted(found[rows[k][1]])[:5]
+        assert [g[1:] for g in got] == [w[1:] for w in want] and np.allclose([g[0] for g in got], [w[0] for w in want])
+
+
+def test_approximate_neighbours_reach_most_of_the_exact_ones(spark):
+    folder = data_dir("sf0.01")
+    exact, found = jobs.similar_titles_job(spark, folder).toPandas(), jobs.similar_titles_approx_job(spark, folder).toPandas()
+    assert (found.groupby("query_id").size() == exact.groupby("query_id").size()).all()
+    least = exact.groupby("query_id")["similarity"].min()
+    assert (found["similarity"] >= found["query_id"].map(least) - 1e-9).groupby(found["query_id"]).mean().mean() >= 0.9
+    both = found.merge(exact, on=["query_id", "show_id", "title"])
+    assert (both["similarity_x"] == both["similarity_y"]).all()

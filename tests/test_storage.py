@@ -38,15 +38,14 @@ def test_csv_export_reads_back_unchanged(spark, scratch):
 def test_stream_answers_each_request_once_across_restart(spark, scratch):
     folder = data_dir("sf0.001")
     inp = Inputs(spark, folder)
-    docs = similarity.title_documents(inp.clean_catalogue())
-    index = jobs.build_index(spark, folder)
+    docs, vectors, _ = jobs.title_index(spark, folder)
     store = TableStore(spark, f"{scratch}/stream")
     checkpoint = f"{scratch}/checkpoint"
-    answer_stream(spark, folder, docs, index, store, checkpoint).awaitTermination()
+    answer_stream(spark, folder, docs, vectors, store, checkpoint).awaitTermination()
     # A restart over the same checkpoint finds nothing new and writes nothing twice.
-    answer_stream(spark, folder, docs, index, store, checkpoint).awaitTermination()
+    answer_stream(spark, folder, docs, vectors, store, checkpoint).awaitTermination()
     streamed = stream_answers(store)
     batch = similarity.similar_titles(
-        inp.title_queries, similarity.resolve_titles(inp.title_queries, docs), docs, index)
+        inp.title_queries, similarity.resolve_titles(inp.title_queries, docs), docs, vectors)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
