@@ -9,6 +9,8 @@ padding is needed.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +23,10 @@ POOL_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 17
 CACHED_WORDS = 1_000_000
 ID_BYTES = 4
+# Latin letters, also with accents, and then signs other than the apostrophe.
+PLAIN_WORD = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])*)([!-&(-/:-@\[-`{-~]*)")
+# Byte-level vocabularies write each byte as one visible character: those without one in Latin-1 follow from 256 on.
+BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 
 Piece = tuple[int, int, int]  # document's place in the pool, first token, number of tokens
 
@@ -37,17 +43,36 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         words = [(text or "").encode().split() for text in texts]
-        new = list({w for own in words for w in own} - self.known.keys())
+        found = [list(map(self.known.get, own)) for own in words]
+        new = {w for own, ids in zip(words, found, strict=True) if None in ids for w, known in zip(own, ids, strict=True) if known is None}
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {}
-            new = list({w for own in words for w in own})
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, b"".join(i.to_bytes(ID_BYTES, "little") for i in x.ids)) for w, x in zip(new, found, strict=True))
-        return (b"".join(map(self.known.__getitem__, own)) for own in words)
+            new = {w for own in words for w in own}
+        self._learn(new)
+        return (b"".join(map(self.known.__getitem__, own) if None in ids else ids) for own, ids in zip(words, found, strict=True))
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode words; letters with signs after them need no splitting, so they go to the model directly."""
+        others = []
+        for word in words:
+            if plain := PLAIN_WORD.fullmatch(word):
+                letters, signs = plain.groups()
+                if signs not in self.known:
+                    self.known[signs] = self._piece(signs)
+                self.known[word] = self._piece(letters) + self.known[signs]
+            else:
+                others.append(word)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(others, found, strict=True))
+
+    def _piece(self, piece: bytes) -> bytes:
+        text = piece.lower().decode() if piece.isascii() else piece.decode().lower().encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return array("I", [t.id for t in self.model.tokenize(text)]).tobytes() if text else b""
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
