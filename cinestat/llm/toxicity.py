@@ -25,6 +25,8 @@ from cinestat.llm.words import hashed_texts
 MAX_EXAMPLES = 3000  # of each label
 NEIGHBOURS = 25
 BLOCK_EXAMPLES = 512
+COMMON_SHARE = 16  # terms in one of so many examples are multiplied for many texts at once
+TEXTS_AT_ONCE = 256
 EMPHASIS_POWER = 0.3
 PRIOR_VOTE = 0.01
 
@@ -36,10 +38,11 @@ def vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions of the given ranges, and the range each belongs to."""
+    """All positions of the given ranges, and the length of each range."""
     sizes = ends - starts
-    of = np.repeat(np.arange(len(sizes)), sizes)
-    return np.arange(len(of)) + (starts - np.cumsum(sizes) + sizes)[of], of
+    at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    at += np.arange(len(at))
+    return at, sizes
 
 
 class BlockMaxIndex:
@@ -57,8 +60,14 @@ class BlockMaxIndex:
         self.order = np.lexsort((lengths, leading))
         place = np.empty(self.size, np.int64)
         place[self.order] = np.arange(self.size)
+        n_terms = int(terms.max(initial=-1)) + 1
+        often = np.bincount(terms, minlength=n_terms) * COMMON_SHARE >= self.size
+        self.rows = np.where(often, np.cumsum(often) - 1, -1)
+        self.common = np.zeros((int(often.sum()), self.size))
+        self.common[self.rows[terms[often[terms]]], place[examples[often[terms]]]] = weights[often[terms]]
+        examples, terms, weights = (x[~often[terms]] for x in (examples, terms, weights))
         order = np.lexsort((place[examples], terms))
-        terms, self.examples, self.weights = terms[order], place[examples[order]].astype(np.int32), weights[order]
+        terms, self.examples, self.weights = terms[order], place[examples[order]], weights[order]
         blocks = self.examples // BLOCK_EXAMPLES
         new = np.ones(len(terms), bool)
         new[1:] = (terms[1:] != terms[:-1]) | (blocks[1:] != blocks[:-1])
@@ -66,22 +75,42 @@ class BlockMaxIndex:
         self.cuts = np.append(starts, len(terms))
         self.blocks = blocks[starts]
         self.block_max = np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
-        self.term_cuts = np.searchsorted(terms[starts], np.arange(terms.max(initial=-1) + 2))
+        self.term_cuts = np.searchsorted(terms[starts], np.arange(n_terms + 1))
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` most similar examples with a common term, and their cosines."""
-        runs, of = _ranges(self.term_cuts[terms], self.term_cuts[terms + 1])
-        held, blocks = weights[of], self.blocks[runs]
-        bounds = np.bincount(blocks, held * self.block_max[runs], minlength=-(-self.size // BLOCK_EXAMPLES))
+    def common_scores(self, terms: np.ndarray, weights: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+        """What the most common terms add to the cosine of each text with each example.
+
+        Their postings would name most examples, so many texts are multiplied at once.
+        """
+        for first in range(0, len(ends) - 1, TEXTS_AT_ONCE):
+            cuts = ends[first : first + TEXTS_AT_ONCE + 1]
+            rows = self.rows[terms[cuts[0] : cuts[-1]]]
+            own = np.zeros((len(cuts) - 1, len(self.common)))
+            own[np.repeat(np.arange(len(own)), np.diff(cuts))[rows >= 0], rows[rows >= 0]] = weights[cuts[0] : cuts[-1]][rows >= 0]
+            yield from own @ self.common
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, begun: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` most similar examples with a common term, and their cosines.
+
+        ``begun`` has the text's ``common_scores`` if they are known.
+        """
+        if begun is None:
+            begun = next(self.common_scores(terms, weights, np.array([0, len(terms)])))
+        runs, sizes = _ranges(self.term_cuts[terms], self.term_cuts[terms + 1])
+        held, blocks = np.repeat(weights, sizes), self.blocks[runs]
+        edges = np.arange(0, self.size, BLOCK_EXAMPLES)
+        bounds = np.maximum.reduceat(begun, edges) + np.bincount(blocks, held * self.block_max[runs], minlength=len(edges))
 
         def sums(wanted: np.ndarray) -> np.ndarray:
-            own = wanted[blocks]
-            at, run = _ranges(self.cuts[runs[own]], self.cuts[runs[own] + 1])
-            return np.bincount(self.examples[at], held[own][run] * self.weights[at], minlength=self.size)
+            own = np.flatnonzero(wanted[blocks])
+            at, sizes = _ranges(self.cuts[runs[own]], self.cuts[runs[own] + 1])
+            products = np.repeat(held[own], sizes)
+            products *= self.weights[at]
+            return np.bincount(self.examples[at], products, minlength=self.size)
 
         first = np.zeros(len(bounds), bool)
         first[np.argsort(-bounds, kind="stable")[: 1 + -(-k // BLOCK_EXAMPLES)]] = True
-        scores = sums(first)
+        scores = begun + sums(first)
         least = np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
         scores = scores + sums(~first & (bounds * (1 + 1e-9) > least))
         near = np.flatnonzero(scores)
@@ -120,11 +149,11 @@ class ToxicityModel:
         """The toxic part of the votes, drawn to the base rate where votes are weak."""
         return float((cosines @ self.toxic[near] + PRIOR_VOTE * self.base_rate) / (cosines.sum() + PRIOR_VOTE))
 
-    def score(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, list[dict]]:
+    def score(self, terms: np.ndarray, weights: np.ndarray, begun: np.ndarray) -> tuple[float, list[dict]]:
         """Toxicity from the share of toxic votes, and the nearest examples as evidence."""
         if not len(terms):
             return self.base_rate, []
-        near, cosines = self.index.nearest(terms, weights, NEIGHBOURS)
+        near, cosines = self.index.nearest(terms, weights, NEIGHBOURS, begun)
         share = self.share(near, cosines)
         toxic, clean = share * (1 - self.even_share), (1 - share) * self.even_share
         evidence = [{"example": self.examples[e], "similarity": float(c), "toxic": int(self.toxic[e])} for e, c in zip(near[:3], cosines, strict=False)]
@@ -196,10 +225,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     model.index, model.examples, model.toxic = BlockMaxIndex(of, at, weights), [row.id for row in rows], marks
 
     shares = np.full(len(rows), base_rate)
-    for k in np.flatnonzero(np.diff(ends)):
-        near, cosines = model.index.nearest(at[ends[k] : ends[k + 1]], weights[ends[k] : ends[k + 1]], NEIGHBOURS + 1)
-        others = near != k
-        shares[k] = model.share(near[others], cosines[others])
+    for k, begun in enumerate(model.index.common_scores(at, weights, ends)):
+        if ends[k] < ends[k + 1]:
+            near, cosines = model.index.nearest(at[ends[k] : ends[k + 1]], weights[ends[k] : ends[k + 1]], NEIGHBOURS + 1, begun)
+            others = near != k
+            shares[k] = model.share(near[others], cosines[others])
     # An example stands for all labelled rows of its kind, so the balanced sample does not inflate the scores.
     if len(rows):
         model.even_share = best_cut(shares, marks, np.array([totals[x] / sizes[x] for x in marks]))
@@ -226,8 +256,9 @@ def score(docs: DataFrame, model: ToxicityModel, *, id_column: str = "doc_id", t
             found = []
             for words, counts, ends in _distinct_words(batch.column(place)):
                 at, known, weights = own.weigh(tables, words, counts, ends)
-                texts = (slice(a, b) for a, b in zip(ends[:-1], ends[1:], strict=True))
-                found += [own.score(at[text][known[text]], weights[text][known[text]]) for text in texts]
+                ends, at, weights = np.append(0, np.cumsum(known))[ends], at[known], weights[known]
+                begun = own.index.common_scores(at, weights, ends)
+                found += [own.score(at[a:b], weights[a:b], scores) for a, b, scores in zip(ends[:-1], ends[1:], begun, strict=True)]
             evidence = pa.array([e for _, e in found], _evidence_type(own))
             yield pa.record_batch([*batch.columns[: len(keep)], pa.array([x for x, _ in found], pa.float64()), evidence], [*keep, "toxicity", "evidence"])
 
