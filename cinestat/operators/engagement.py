@@ -233,3 +233,26 @@ def title_movement(clean_eng: DataFrame, half_years: DataFrame) -> DataFrame:
     return met.join(reports.filter(F.col("prev_period").isNotNull()), "report_period").select(
         "report_period", "prev_period", "title", "views", "prev_views", change.alias("change"),
         status.alias("status"))
+
+
+def viewing_retention(clean_eng: DataFrame, half_years: DataFrame) -> DataFrame:
+    """How well titles keep their audience after their first half-year report.
+
+    A cohort is all titles first seen in one report.  Its views in every report
+    from then on are shown beside those of the first; a report without any of its
+    titles counts as 0 views.
+    """
+    periods = F.broadcast(half_years.select(F.col("period").alias("report_period"), "ordinal"))
+    seen = clean_eng.filter(F.col("title").isNotNull() & F.col("views_millions").isNotNull()).join(periods, "report_period")
+    totals = seen.groupBy("title", "ordinal").agg(F.sum("views_millions").alias("views"))
+    first = F.min("ordinal").over(Window.partitionBy("title")).alias("first")
+    found = totals.select("title", "ordinal", "views", first).groupBy("first", "ordinal").agg(
+        F.count(F.lit(1)).alias("active_titles"), F.sum("views").alias("views"))
+    reports = found.groupBy("ordinal").agg(F.count(F.lit(1))).join(periods, "ordinal").select("ordinal", "report_period")
+    start = found.filter("first = ordinal").select("first", F.col("active_titles").alias("cohort_titles"), F.col("views").alias("start_views"))
+    start = start.join(reports.select(F.col("ordinal").alias("first"), F.col("report_period").alias("cohort")), "first")
+    every = start.join(reports, F.col("ordinal") >= F.col("first")).join(found, ["first", "ordinal"], "left")
+    views = F.coalesce("views", F.lit(0.0))
+    return every.select("cohort", "report_period", (F.col("ordinal") - F.col("first")).alias("age"), "cohort_titles",
+                        F.coalesce("active_titles", F.lit(0)).cast("long").alias("active_titles"), views.alias("views"),
+                        (views / F.nullif("start_views", F.lit(0.0)) * 100.0).alias("views_pct"))

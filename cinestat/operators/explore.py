@@ -118,3 +118,24 @@ def genre_supply_demand(clean: DataFrame, viewing_by_genre: DataFrame) -> DataFr
     shares = {f"{side}_share": F.try_divide(F.col(of) * 100.0, F.sum(of).over(everything))
               for side, of in (("film", "films"), ("view", "views"))}
     return both.withColumns(shares).withColumn("gap", F.col("view_share") - F.col("film_share"))
+
+
+def coproduction_partners(clean: DataFrame, min_films: int = 5) -> DataFrame:
+    """Pairs of countries that make films together, beside what each earns alone.
+
+    A film is one record of title, year, rating, budget and revenue; its countries
+    are those on any of its rows.  Pairs are formed within each film, so only
+    countries that work together ever meet.
+    """
+    named = F.when(~F.col("country").isin("", "Unknown"), F.col("country"))
+    films = clean.filter("title IS NOT NULL").groupBy("title", "release_year", "vote_average", "budget", "revenue").agg(
+        F.max("roi").alias("roi"), F.sort_array(F.collect_set(named)).alias("countries"))
+    solo = films.filter(F.size("countries") == 1).groupBy(F.col("countries")[0].alias("country")).agg(F.avg("roi").alias("solo_roi"))
+    pairs = F.flatten(F.transform("countries", lambda a, k: F.transform(
+        F.slice("countries", k + 2, F.size("countries")), lambda b: F.struct(a.alias("country_a"), b.alias("country_b")))))
+    together = films.select("roi", "vote_average", F.inline(pairs)).groupBy("country_a", "country_b").agg(
+        F.count(F.lit(1)).alias("films"), F.count("roi").alias("n_financed"), F.avg("roi").alias("avg_roi"),
+        F.avg("vote_average").alias("avg_rating")).filter(F.col("films") >= min_films)
+    alone = [solo.select(F.col("country").alias(f"country_{side}"), F.col("solo_roi").alias(f"solo_roi_{side}")) for side in "ab"]
+    return together.join(alone[0], "country_a", "left").join(alone[1], "country_b", "left").select(
+        "country_a", "country_b", "films", "n_financed", "avg_roi", "avg_rating", "solo_roi_a", "solo_roi_b")

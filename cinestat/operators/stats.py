@@ -320,3 +320,29 @@ def forecast_revenue(yearly: DataFrame, periods: int = 3, min_points: int = 4) -
         F.lit(False).alias("recent"),
     )
     return _forecast(s, periods, 2, 3, min_points, False)
+
+
+def exact_percentile(rows: DataFrame, column: str, share: float, bins: int = 1000) -> float | None:
+    """The percentile between order statistics, as a straight line between the two nearest.
+
+    Values are counted in bins; the bin with the wanted one is then split again,
+    until it holds a single value.  No task or driver ever holds all values.
+    NULL values are left out; None without any other.
+    """
+    value = F.col(column).cast("double")
+    rows = rows.select(value.alias("v")).filter("v IS NOT NULL")
+    n, low, high = rows.agg(F.count("v"), F.min("v"), F.max("v")).first()
+    if not n:
+        return None
+    place = share * (n - 1)
+    below = 0
+    while low < high:
+        place_in = F.least(F.floor((F.col("v") - low) / ((high - low) / bins)), F.lit(bins - 1))
+        counts = rows.filter(F.col("v").between(low, high)).groupBy(place_in.alias("bin")).agg(F.count("v"), F.min("v"), F.max("v"))
+        for _, count, low, high in sorted(counts.collect()):
+            if below + count > int(place):
+                break
+            below += count
+    rest = rows.filter(F.col("v") <= low).count()
+    following = low if rest > int(place) + 1 or place == int(place) else rows.filter(F.col("v") > low).agg(F.min("v")).first()[0]
+    return low + (following - low) * (place - int(place))

@@ -328,6 +328,11 @@ def title_movement_job(spark: SparkSession, folder: str) -> DataFrame:
     return eng.title_movement(inp.clean_engagement(), inp.half_years)
 
 
+def viewing_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return eng.viewing_retention(inp.clean_engagement(), inp.half_years)
+
+
 def _engagement_rules(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     inp = Inputs(spark, folder)
     clean = inp.clean_engagement()
@@ -364,6 +369,10 @@ def engagement_insights_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- exploration
 
 
+def coproduction_partners_job(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.coproduction_partners(_clean(spark, folder))
+
+
 def genre_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.genre_clusters(marts.genre_stats(_clean(spark, folder)))
 
@@ -468,7 +477,8 @@ def search_titles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def popular_seed_titles_job(spark: SparkSession, folder: str, n: int = 6) -> DataFrame:
-    return similarity.popular_seed_titles(_docs(spark, folder), n)
+    docs = _docs(spark, folder).select("show_id", "title", "popularity")
+    return similarity.popular_seed_titles(_written(spark, folder, "title_popularity", docs), n)
 
 
 def popular_seed_titles_approx_job(spark: SparkSession, folder: str, n: int = 6) -> DataFrame:

@@ -44,14 +44,16 @@ def viewing_stream(spark: SparkSession, reports_path: str, store: TableStore, ch
         .parquet(f"{reports_path.rstrip('/')}/{pattern}")
     )
 
-    def keep(totals: DataFrame, batch_id: int) -> None:
-        store.write({TOTALS: totals})
+    return keep_current(viewing_by_genre(clean_engagement(reports)), TOTALS, store, checkpoint, available_now)
 
-    writer = (
-        viewing_by_genre(clean_engagement(reports)).writeStream.outputMode("complete")
-        .foreachBatch(keep)
-        .option("checkpointLocation", checkpoint)
-    )
+
+def keep_current(totals: DataFrame, name: str, store: TableStore, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a streaming aggregation that stores all its totals anew after each delivery."""
+
+    def keep(current: DataFrame, batch_id: int) -> None:
+        store.write({name: current})
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(keep).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
