@@ -12,7 +12,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinestat.operators import cleaning, clusters, damped, engagement as eng, estimates, explore, insights
+from cinestat.operators import cleaning, clusters, damped, drivers, engagement as eng, estimates, explore, insights
 from cinestat.operators import market, marts, neighbours, quality, similarity, stats
 from cinestat.plans.inputs import Inputs
 from cinestat.sources.store import TableStore, shared_root
@@ -373,6 +373,11 @@ def coproduction_partners_job(spark: SparkSession, folder: str) -> DataFrame:
     return explore.coproduction_partners(_clean(spark, folder))
 
 
+def return_drivers_job(spark: SparkSession, folder: str) -> DataFrame:
+    films = drivers.film_levels(_clean(spark, folder))
+    return drivers.return_drivers(_written(spark, folder, "film_levels", films))
+
+
 def genre_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.genre_clusters(marts.genre_stats(_clean(spark, folder)))
 

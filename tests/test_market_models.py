@@ -10,6 +10,7 @@ from cinestat.operators import clusters, damped, estimates
 from cinestat.operators.cleaning import clean_catalogue
 from cinestat.operators.stats import forecast_backtest
 from cinestat.plans import jobs
+from cinestat.plans.inputs import Inputs
 from tests.conftest import data_dir
 from tests.fixtures import catalogue, film
 
@@ -125,3 +126,23 @@ def test_estimates_learn_from_genres_but_not_from_the_film_itself(spark):
     assert after["T8"].estimate != pytest.approx(before["T8"].estimate, rel=1e-9) or after["T9"].estimate != pytest.approx(before["T9"].estimate, rel=1e-9)
     alone = estimate(rows[:1])["T0"]
     assert alone.estimate == pytest.approx(alone.budget)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_return_drivers_equal_a_plain_ridge_regression(spark, scale):
+    films = {}
+    for r in Inputs(spark, data_dir(scale)).clean_catalogue().filter("title IS NOT NULL AND has_financials AND revenue > 0").collect():
+        levels = films.setdefault((r.title, r.release_year, r.vote_average, r.budget, r.revenue), set())
+        levels |= {("genre", g.strip()) for g in r.genres.split(",")} | {("language", r.language), ("country", r.country), ("decade", str(r.decade))}
+    y, z = np.array([[np.log(f[4] / f[3]), np.log(f[3])] for f in films]).T
+    known = {level: [level in own for own in films.values()] for level in set().union(*films.values()) if level[1]}
+    known = {level: np.array(has, float) for level, has in known.items() if sum(has) >= 15}
+    design = np.column_stack([np.ones(len(y)), *known.values(), z])
+    # Rows that ask each effect to be 0 turn the penalty into plain least squares.
+    pull = np.eye(design.shape[1])[1:]
+    effects = np.linalg.lstsq(np.vstack([design, pull]), np.append(y, np.zeros(len(pull))), rcond=None)[0]
+    found = {(r.factor, r.level): r for r in jobs.return_drivers_job(spark, data_dir(scale)).collect()}
+    assert found.keys() == known.keys() | {("budget", "log")}
+    for (level, has), effect in zip(known.items(), effects[1:]):
+        assert (found[level].films, found[level].effect, found[level].alone) == (has.sum(), pytest.approx(effect, abs=1e-7), pytest.approx(y[has == 1].mean() - y.mean()))
+    assert found["budget", "log"].effect == pytest.approx(effects[-1], abs=1e-7) and found["budget", "log"].films == len(y)
