@@ -12,10 +12,14 @@ their sets' Jaccard similarity reaches a threshold.  The join works on groups:
    whole prefixes rule out most group pairs.
 4. The remaining pairs expand to their members, whose full sets are compared.
 
-Only classes are wanted, so pairs inside a class that is already connected need
-no comparison: a first pass links the groups on a shingle to the most central
-one of them, and a second pass compares just what is still apart.  A large
-family of near copies therefore costs about one comparison per member.
+For the classes, pairs inside a class that is already connected need no
+comparison: a first pass links the groups on a shingle to the most central one
+of them, and a second pass compares just what is still apart.  A large family
+of near copies therefore costs about one comparison per member.
+
+All links lie inside classes.  Where each document's number of links is wanted,
+the sets of a class are dealt into blocks, and every two blocks are compared in
+a task of their own that returns sums and no pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ from cinestat.llm.words import combine, hashed_texts, mix
 
 SLOTS = 1 << 20
 SLICE = 1 << 14
+BLOCK_SETS = 1024
+BLOCK_SHINGLES = 1 << 20
 
 
 def shingle_set(words: np.ndarray, length: int, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -140,19 +146,76 @@ def _full_sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
             yield pa.record_batch([_longs([node_hash(held) for held in sets]), _lists(sets)], ["node", "held"])
 
 
+def _sets_of(wanted: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """(node, held): the full sets of the nodes whose ``least_id`` is listed, and perhaps of others; rows may repeat."""
+    wanted = stored(wanted.select(F.col("least_id").alias("wanted")).distinct(), "wanted")
+    sets = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
+    return sets.mapInArrow(lambda batches: _full_sets(batches, length), "node long, held array<long>")
+
+
 def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose full sets reach the threshold."""
     pairs = stored(pairs.select("a", "b").distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = stored(nodes.join(wanted, "node").select(F.col("least_id").alias("wanted")).distinct(), "wanted")
-    sets = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
-    sets = stored(sets.mapInArrow(lambda batches: _full_sets(batches, length), "node long, held array<long>"), "sets")
+    sets = stored(_sets_of(nodes.join(wanted, "node"), texts, length), "sets")
     sides = [sets.select(F.col("node").alias(c), F.col("held").alias(f"held_{c}")) for c in "ab"]
     shared = F.size(F.array_intersect("held_a", "held_b"))
     full = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", shared.alias("shared"), (F.size("held_a") + F.size("held_b")).alias("total"))
     return stored(full.where((100 + percent) * F.col("shared") >= percent * F.col("total")).select("a", "b"), "links")
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many elements each set of ``left`` shares with each of ``right``."""
+    sides = []
+    for held in (left, right):
+        sides.append((np.concatenate(held), np.repeat(np.arange(len(held)), [len(x) for x in held])))
+    common = np.intersect1d(*(values for values, _ in sides))
+    total = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, len(common), columns):
+        part = common[low : low + columns]
+        tables = []
+        for (values, owner), held in zip(sides, (left, right), strict=True):
+            at = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            hit = part[at] == values
+            tables.append(np.zeros((len(held), len(part)), np.float32))
+            tables[-1][owner[hit], at[hit]] = 1
+        total += tables[0] @ tables[1].T
+    return total
+
+
+def _linked_copies(members: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """(node, linked): how many documents have another set that links with the node's.
+
+    ``members`` are (node, least_id, class, copies).  A class is dealt into
+    blocks of about ``BLOCK_SETS`` sets and ``BLOCK_SHINGLES`` shingles at most.
+    """
+    sizes = members.groupBy("class").agg(F.count("*").alias("nodes"), F.sum("n").alias("shingles")).where("nodes > 1")
+    blocks = F.ceil(F.greatest(F.col("nodes") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES))
+    members = stored(members.join(sizes.select("class", blocks.alias("blocks")), "class"), "linked-members")
+    sets = _sets_of(members, texts, length).dropDuplicates(["node"])
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    dealt = members.join(sets, "node").select("node", "class", "copies", "held", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        held = [np.asarray(x.values) for x in table["held"]]
+        block, copies = table["block"].to_numpy(), table["copies"].to_numpy().astype(np.float64)
+        rows = [np.flatnonzero(block == key[k].as_py()) for k in (1, 2)]
+        linked = np.zeros(len(held))
+        if all(map(len, rows)):
+            shared = shared_counts(*([held[k] for k in own] for own in rows)).astype(np.int64)
+            size = np.array([len(x) for x in held])
+            link = (100 + percent) * shared >= percent * (size[rows[0]][:, None] + size[rows[1]][None, :])
+            link &= rows[0][:, None] != rows[1][None, :]
+            linked[rows[0]] = link @ copies[rows[1]]
+            if key[1] != key[2]:
+                linked[rows[1]] = copies[rows[0]] @ link
+        return pa.table({"node": table["node"], "linked": linked.astype(np.int64)})
+
+    return dealt.groupBy("class", "low", "high").applyInArrow(compare, "node long, linked long").groupBy("node").agg(F.sum("linked").alias("linked"))
+
+
 def _close_groups(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """The pairs (group_a, group_b) whose prefixes share enough for their members to link.
 
@@ -169,12 +232,14 @@ def _close_groups(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFram
     return pairs.where((100 + percent) * most_shared >= percent * (F.col("n_a") + F.col("n_b"))).select("group_a", "group_b")
 
 
-def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: its id, ``n_shingles`` and ``component_id``.
+def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
+    """One row per document: its id, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id that links reach from the document,
     itself included; a link needs ``100 * shared >= percent * union``.  Texts
     without words, and NULL texts, have no shingles and link with nothing.
+    ``n_links`` is the number of other rows that the document links with; its
+    column is left out where ``count_links`` is false, which spares that work.
     Repeated rows stay repeated rows, and rows without id take part but never
     name a class of rows that have one.  Other columns are ignored.
     """
@@ -182,7 +247,7 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     rows = stored(_prefixes(texts, shingle_words, percent), "prefixes")
     keys = ["n", "prefix_hash", "rarest"]
     sets = rows.where("n > 0").select("*", F.xxhash64("prefix").alias("prefix_hash"), F.col("prefix")[0].alias("rarest"))
-    nodes = sets.groupBy("node").agg(F.min("id").alias("least_id"), *(F.max(c).alias(c) for c in keys))
+    nodes = sets.groupBy("node").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"), *(F.max(c).alias(c) for c in keys))
     nodes = stored(nodes, "nodes")
     groups = stored(sets.groupBy(*keys).agg(F.min("node").alias("group"), F.max("node").alias("other"), F.any_value("prefix").alias("prefix")), "groups")
     postings = groups.select("group", "n", F.posexplode("prefix").alias("position", "shingle"))
@@ -228,13 +293,18 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     links = links.union(_links(pairs, nodes, texts, shingle_words, percent))
     classes = connected_components(links)
 
-    named = nodes.select("node", "least_id").join(classes, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("class"))
+    named = nodes.join(classes, "node", "left").select("node", "least_id", "copies", "n", F.coalesce("component", "node").alias("class"))
     named = stored(named, "named")
     least = named.groupBy("class").agg(F.min("least_id").alias("component_id"))
-    named = stored(named.join(least, "class").select("node", "component_id"), "named")
-    out = rows.select("id", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(named, "node", "left")
+    found = named.join(least, "class").select("node", "component_id", "copies")
+    if count_links:
+        linked = _linked_copies(named, texts, shingle_words, percent)
+        found = found.join(linked, "node", "left").withColumn("n_links", F.col("copies") - 1 + F.coalesce("linked", F.lit(0)))
+    found = stored(found.drop("copies", "linked"), "found")
+    out = rows.select("id", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(found, "node", "left")
     own = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
-    return out.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), own.alias("component_id"))
+    links = [F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")] if count_links else []
+    return out.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), own.alias("component_id"), *links)
 
 
 def one_of_each(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **options: object) -> DataFrame:
@@ -245,12 +315,12 @@ def one_of_each(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     Of repeated rows one stays.  Rows with neither id nor words all stay.
     """
     key = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(F.coalesce(text_column, F.lit(""))).alias("text_hash"))
-    keyed = docs.withColumn("_key", key)
-    classes = near_duplicates(keyed, id_column="_key", text_column=text_column, **options)
+    keyed = docs.select(*(F.col(f"`{c}`").alias(f"input_{k}") for k, c in enumerate(docs.columns)), key.alias("_key"))
+    classes = near_duplicates(keyed, id_column="_key", text_column=f"input_{docs.columns.index(text_column)}", count_links=False, **options)
     chosen = classes.where(F.col("_key") == F.col("component_id")).groupBy("_key").agg(F.count("*").alias("rows"), F.max("n_shingles").alias("n"))
     chosen = stored(chosen.select("_key", ((F.col("rows") > 1) & ((F.col("n") > 0) | ~F.col("_key.unnamed"))).alias("repeated")), "representatives")
     kept = keyed.join(chosen.where("not repeated"), "_key", "left_semi")
     repeated = chosen.where("repeated")
     if not repeated.isEmpty():
         kept = kept.union(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
-    return kept.select(*docs.columns)
+    return kept.drop("_key").toDF(*docs.columns)

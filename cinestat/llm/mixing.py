@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinestat.llm.native import uniform, word_count
+from cinestat.llm.native import filtered, uniform, word_count
 from cinestat.llm.storage import stored
 
 RANK_BITS = 48
@@ -132,16 +132,27 @@ def mix_sources(
         gaps = reached.where("gap > 0").select("source", F.col("gap").alias("missing"), F.col("cutoff").alias("after"))
 
     plan = stored(plan.select(*(F.col(c).alias(f"_{c}") for c in ("source", "source_size", "target", "certain", "chance", "cuts"))), "plan")
-    rows = docs.withColumn("_size", size).withColumn("_liking", F.sqrt("_size") if preference is None else preference)
-    rows = rows.join(plan, rows[source_column].eqNullSafe(F.col("_source")))
-    rows = rows.withColumn("_rank", rank(F.col(id_column), F.col("_size"), F.col("_chance") * F.col("_liking")))
+    names = {c: f"input_{k}" for k, c in enumerate(docs.columns)}
+    own = [F.col(f"`{c}`").alias(name) for c, name in names.items()]
+    rows = docs.select(*own, size.alias("_size"), *([] if preference is None else [preference.alias("_liking")]))
+    rows = rows.withColumn("_liking", F.sqrt("_size")) if preference is None else rows
+    rows = rows.join(plan, F.col(names[source_column]).eqNullSafe(F.col("_source")))
+    rows = rows.withColumn("_rank", rank(F.col(names[id_column]), F.col("_size"), F.col("_chance") * F.col("_liking")))
     extra = F.exists("_cuts", lambda cut: (F.col("_rank") > cut.after) & (F.col("_rank") <= cut.cutoff) & (F.col("_size") <= cut.fits))
     rows = rows.withColumn("_copies", F.when(F.col("_size") > 0, F.col("_certain") + extra.cast("long")).otherwise(0))
     found = {"size": F.col("_size"), "source_size": F.col("_source_size"), "target": F.col("_target"), "copies": F.col("_copies"), "taken": F.col("_size") * F.col("_copies")}
-    return rows.select(*(c for c in docs.columns if c not in added), *(value.alias(name) for name, value in found.items()))
+    return rows.select(*(F.col(name).alias(c) for c, name in names.items() if c not in added), *(value.alias(name) for name, value in found.items()))
 
 
-def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
-    """The mix itself: each document's row as many times as the mix takes it."""
-    mixed = mix_sources(docs, **options).where("copies > 0")
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+def mixed_documents(docs: DataFrame, *, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text", **options: object) -> DataFrame:
+    """The mix itself: each document's row as many times as the mix takes it.
+
+    The options are those of ``mix_sources``; all columns stay as they are.
+    """
+    used = {"id_column": id_column, "source_column": source_column, "text_column": text_column}
+
+    def repeat(rows: DataFrame) -> DataFrame:
+        mixed = mix_sources(rows, **used, **options).where("copies > 0")
+        return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+
+    return filtered(docs, tuple(used.values()), repeat)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -34,3 +34,13 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def uniform(*values: Column) -> Column:
     """A number strictly between 0 and 1 that depends on the values alone."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
+
+
+def filtered(docs: DataFrame, used: tuple[str, ...], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``step`` returns, with the columns of ``docs``.
+
+    Only the ``used`` columns keep their names inside the step, so no other
+    column can clash with those that it adds.
+    """
+    apart = [c if c in used else f"input_{k}" for k, c in enumerate(docs.columns)]
+    return step(docs.toDF(*apart)).select(*apart).toDF(*docs.columns)

@@ -130,7 +130,8 @@ def judge(
     text, language = F.col(text_column), F.col(language_column)
     found = bind(word_array(text), lambda words: measures(text, words, language))
     keep = docs.columns if keep is None else keep
-    measured = stored(docs.select(*keep, language.alias("_language"), found.alias("_found")), "measured")
+    own = {c: f"input_{k}" for k, c in enumerate(keep)}
+    measured = stored(docs.select(*(F.col(f"`{c}`").alias(name) for c, name in own.items()), language.alias("_language"), found.alias("_found")), "measured")
     reference = stored(language_references(measured, min_words).withColumnRenamed("_language", "_reference"), "references")
     rows = measured.join(reference, F.col("_language").eqNullSafe(F.col("_reference")), "left")
     long_enough = F.col("_found.n_words") >= min_words
@@ -139,4 +140,4 @@ def judge(
     added["base_failed"] = ~long_enough | (100 * added["n_repeat_words"] > max_repeat_percent * added["n_words"])
     near = (added["character_distance"] <= max_character_distance) & (F.coalesce(added["word_distance"], F.lit(0.0)) <= max_word_distance)
     added["kept"] = ~added["base_failed"] & near
-    return rows.select(*(c for c in keep if c not in added), *(value.alias(name) for name, value in added.items()))
+    return rows.select(*(F.col(name).alias(c) for c, name in own.items() if c not in added), *(value.alias(name) for name, value in added.items()))

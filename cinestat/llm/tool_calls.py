@@ -24,7 +24,7 @@ KEY = ["conv_id", "call_id"]
 
 def canonical(value: object) -> str:
     """JSON with sorted keys and no spaces, so equal values give equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 NUMBER = (int, float)
@@ -50,6 +50,7 @@ FAULTS = {"enum": "not an allowed value", "const": "not an allowed value"}
 NESTED = {"type", "required", "properties", "additionalProperties", "items", "anyOf", "oneOf", "allOf", "not"}
 REMARKS = {"title", "description", "default", "examples", "$schema", "$id", "$comment", "deprecated", "readOnly", "writeOnly"}
 UNCHECKED = " is not checked"
+MALFORMED = object()
 
 
 def _has_type(value: object, kind: str) -> bool:
@@ -113,11 +114,17 @@ def schema_errors(value: object, schema: dict | bool, path: str = "arguments") -
 
 
 def _parsed(text: str | None) -> object:
-    """The value of a JSON text; None where it is missing or malformed."""
+    """The value of a JSON text, ``MALFORMED`` where it has none; None where the text is missing.
+
+    Numbers beyond all bounds, NaN and halves of surrogate pairs cannot be
+    written as JSON again, so they count as malformed.
+    """
     try:
-        return json.loads(text) if text is not None else None
+        value = json.loads(text) if text is not None else None
+        canonical(value).encode()
     except (ValueError, RecursionError):
-        return None
+        return MALFORMED
+    return value
 
 
 def _format(call_id: pd.Series, name: pd.Series, arguments: pd.Series, result: pd.Series, schema: pd.Series) -> pd.DataFrame:
@@ -125,7 +132,11 @@ def _format(call_id: pd.Series, name: pd.Series, arguments: pd.Series, result: p
     rows = []
     for own_id, tool, given, answer, expected in zip(call_id, name, arguments, result, schema, strict=True):
         value = _parsed(given)
-        errors = schema_errors(value, schemas[expected]) if isinstance(schemas[expected], dict) else ["name: unknown tool"]
+        errors = [] if isinstance(schemas[expected], dict) else ["name: unknown tool"]
+        if value is MALFORMED:
+            value, errors = None, [*errors, "arguments: not JSON"]
+        elif not errors:
+            errors = schema_errors(value, schemas[expected])
         rows.append((errors, canonical({"id": own_id, "name": tool, "arguments": value, "result": answer})))
     return pd.DataFrame(rows, columns=["errors", "message"])
 

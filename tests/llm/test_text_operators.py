@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cinestat.llm import byte_classifier, count_tables, fingerprints, jaccard_join, language_model, mixing, packing, quality_rules, sharding, tool_calls, toxicity, words
+from cinestat.llm import byte_classifier, count_tables, fingerprints, jaccard_join, language_model, mixing, native, packing, quality_rules, sharding, tool_calls, toxicity, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 A_TO_Z = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -55,11 +55,33 @@ def test_near_duplicates_equal_all_pairs(docs, length, percent):
             if left and 100 * len(left & sets[j]) >= percent * len(left | sets[j]):
                 classes = [classes[j] if c == classes[i] else c for c in classes]
     least = {c: min((rows[i][0] for i in range(len(rows)) if classes[i] == c and rows[i][0] is not None), default=None) for c in classes}
-    want = sorted(((rows[i][0], len(sets[i]), least[c]) for i, c in enumerate(classes)), key=str)
+    links = [sum(100 * len(own & x) >= percent * len(own | x) for x in sets if own) - bool(own) for own in sets]
+    want = sorted(((rows[i][0], len(sets[i]), least[c], links[i]) for i, c in enumerate(classes)), key=str)
     found = jaccard_join.near_duplicates(docs, shingle_words=length, percent=percent)
     assert sorted((tuple(r) for r in found.collect()), key=str) == want
 
 
+def test_links_inside_a_large_class_are_counted_over_all_blocks(spark, monkeypatch):
+    """Made-up family of near copies: each text differs from the base in a few places of its own."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 7)
+    base, draw = sentence(8, 150).split(), np.random.default_rng(8)
+    texts = [" ".join("new" if k in set(draw.integers(0, 150, n % 5)) else w for k, w in enumerate(base)) for n in range(40)]
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    want = {k: sum(100 * len(own & x) >= 90 * len(own | x) for x in sets) - 1 for k, own in enumerate(sets)}
+    found = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=3, percent=90)
+    assert {r.doc_id: r.n_links for r in found.collect()} == want and len(set(want.values())) > 5
+
+
+def test_columns_of_any_name_pass_through_the_filters(spark):
+    """Made-up rows whose extra columns have the names that the operators use themselves."""
+    names = ["_key", "_size", "_source", "_found", "size", "copies", "kept", "n_words", "taken", "target", "input_0"]
+    rows = [(k, sentence(k, 60), "en", "a", *names) for k in range(30)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for found in (jaccard_join.one_of_each(docs), mixing.mixed_documents(docs), native.filtered(docs, ("text", "lang"), quality_rules.judge)):
+        assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == rows
+    assert quality_rules.judge(docs).count() == mixing.mix_sources(docs).count() == 30
+
+
 def test_one_document_of_each_class_stays(docs):
     kept = jaccard_join.one_of_each(docs)
     assert kept.columns == docs.columns
@@ -240,12 +262,21 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert len(rows) == 8 and [own[c].level for c in "abcde"] == [0, 1, 2, None, None]
     assert own["a"].errors == [] and own["a"].message == '{"arguments":{"q":"x"},"id":"a","name":"find","result":"early"}'
     assert own["b"].errors == ["arguments.z: unknown", "arguments.q: not of type string"] and not own["b"].answered
-    assert own["c"].errors == ["name: unknown tool", "needs: unknown call"] and own["d"].errors == ["needs: circle"]
+    assert own["c"].errors == ["name: unknown tool", "arguments: not JSON", "needs: unknown call"] and own["d"].errors == ["needs: circle"]
     assert own[None].errors == ["name: unknown tool", "call_id: missing"]
     assert own["x"].errors == ["result: no such call"] and own["x"].message == '{"arguments":null,"id":"x","name":null,"result":"lost"}'
     assert own["a"].further_results == 1 and own["b"].further_results == own["x"].further_results == 0
 
 
+def test_arguments_that_are_not_json_are_errors():
+    """Made-up arguments; the schema names no type."""
+    given = ["{", '{"a":NaN}', '{"a":1e999}', '"\\ud800"', '{"a":1}', None]
+    one = lambda x: tool_calls.pd.Series([x] * len(given))
+    found = tool_calls._format(one("c"), one("f"), tool_calls.pd.Series(given), one("r"), one("{}"))
+    assert found["errors"].tolist() == [["arguments: not JSON"]] * 4 + [[], []]
+    assert [tool_calls.json.loads(m)["arguments"] for m in found["message"]] == [None] * 4 + [{"a": 1}, None]
+
+
 @pytest.mark.parametrize(
     ("value", "schema", "errors"),
     [
