@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.llm import jaccard_join, mixing, packing, quality_rules, toxicity
+from cinestat.llm.native import filtered
 from cinestat.llm.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below one half for toxicity."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = toxicity.learn_and_score(docs, labels, F.lit(False), keep=docs.columns)
-    return scored.where("toxicity < 0.5").select(*docs.columns)
+
+    def keep_clean(rows: DataFrame) -> DataFrame:
+        return toxicity.learn_and_score(rows, labels, F.lit(False), keep=rows.columns).where("toxicity < 0.5")
+
+    return filtered(docs, ("doc_id", "text"), keep_clean)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.judge(docs).where("kept").select(*docs.columns)
+    return filtered(docs, ("text", "lang"), lambda rows: quality_rules.judge(rows).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
