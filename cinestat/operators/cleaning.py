@@ -77,6 +77,11 @@ CLEAN_CATALOGUE_COLUMNS = [
 ]
 
 
+def first_genre(genres: Column) -> Column:
+    """The first genre of a comma-separated list, ``Unknown`` if it is blank."""
+    return F.coalesce(F.nullif(strip_ws(F.get(F.split(genres, ","), 0)), F.lit("")), F.lit("Unknown"))
+
+
 def clean_catalogue(raw: DataFrame, pattern: str | None, floor: float = FINANCIAL_FLOOR) -> DataFrame:
     """One row per (film, listed production country) with parsed measures.
 
@@ -97,11 +102,10 @@ def clean_catalogue(raw: DataFrame, pattern: str | None, floor: float = FINANCIA
     parsed = with_year.withColumns({**measures, "vote_count": F.coalesce(vote_count, F.lit(0))})
 
     genres = F.coalesce(F.col("genres"), F.lit(""))
-    first_genre = strip_ws(F.get(F.split(genres, ","), 0))
     parsed = parsed.withColumns(
         {
             "genres": genres,
-            "primary_genre": F.coalesce(F.nullif(first_genre, F.lit("")), F.lit("Unknown")),
+            "primary_genre": first_genre(genres),
             "language": F.coalesce(F.col("language"), F.lit("unknown")),
             "director": F.coalesce(F.col("director"), F.lit("Unknown")),
             "cast": F.coalesce(F.col("cast"), F.lit("")),

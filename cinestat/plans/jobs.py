@@ -11,9 +11,10 @@ import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinestat.operators import cleaning, clusters, damped, drivers, engagement as eng, estimates, explore, insights
-from cinestat.operators import market, marts, neighbours, quality, similarity, stats
+from cinestat.operators import market, marts, neighbours, quality, requests, similarity, stats, themes
 from cinestat.plans.inputs import Inputs
 from cinestat.sources.store import TableStore, shared_root
 
@@ -488,3 +489,22 @@ def popular_seed_titles_job(spark: SparkSession, folder: str, n: int = 6) -> Dat
 
 def popular_seed_titles_approx_job(spark: SparkSession, folder: str, n: int = 6) -> DataFrame:
     return similarity.popular_seed_titles(_docs(spark, folder), n, approx_accuracy=10_000)
+
+
+def unmet_requests_job(spark: SparkSession, folder: str, title_queries: DataFrame | None = None) -> DataFrame:
+    """What users ask for in vain, with the closest title; ``title_queries`` replaces the folder's table."""
+    inp = Inputs(spark, folder)
+    docs = _written(spark, folder, "title_documents", _docs(spark, folder))
+    asked = inp.title_queries if title_queries is None else title_queries
+    unmet = _written(spark, folder, "unmet_texts", requests.unmet_requests(asked, docs, inp.clean_catalogue()))
+    return unmet.join(requests.closest_titles(unmet, docs), "query_text", "left")
+
+
+def title_themes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each title's theme; the table ``themes`` of the store gets their sizes and typical terms."""
+    docs, vectors, terms = title_index(spark, folder)
+    grouped = _written(spark, folder, "grouped_titles", themes.first_grouping(vectors, docs.select("show_id", "title", cleaning.first_genre(F.col("genres")).alias("primary_genre"))))
+    placed, described = themes.title_themes(grouped, terms)
+    placed = _written(spark, folder, "title_themes", placed)
+    _written(spark, folder, "themes", described)
+    return placed
