@@ -7,6 +7,8 @@ these jobs produce the tables such a renderer reads, for every scope at once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,32 +129,35 @@ def workbook_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "sheet string, row_count bigint, path string")
 
 
-def _arrays(df: DataFrame, name: str, fields: list[str]) -> DataFrame:
-    """Per scope, rank-ordered parallel arrays of the given fields."""
-    ordered = F.array_sort(F.collect_list(F.struct("rank", *fields)))
+# How the rows of a panel follow each other on its chart; other panels are ordered by rank or have one row.
+CHART_ORDER = {
+    "growth_trend": ["release_year"], "revenue_trend": ["release_year"],
+    "forecast_volume": ["horizon"], "forecast_revenue": ["horizon"],
+    "correlation_matrix": ["row_order", "col_order"], "evolution_matrix": ["genre_order", "period_order"],
+    "rating_histogram": ["bin_order"], "budget_revenue_sample": ["budget_m", "revenue_m", "title"],
+    "country_list": ["position"],
+}
+
 
-    def field_of(f: str):
-        return lambda s: s[f]
+def _chart(panel: DataFrame, name: str) -> DataFrame:
+    """(scope, chart): per scope, the panel's columns as parallel arrays in chart order, as a JSON member."""
+    panel = panel if "scope" in panel.columns else panel.withColumn("scope", F.lit(ALL_SCOPE))
+    fields = [c for c in panel.columns if c != "scope"]
+    order = CHART_ORDER.get(name, ["rank"] if "rank" in fields else [])
+    rows = F.struct(*(F.col(c).alias(f"order_{k}") for k, c in enumerate(order)), *fields)
 
-    return df.groupBy("scope").agg(
-        F.struct(*[F.transform(ordered, field_of(f)).alias(f) for f in fields]).alias(name))
+    def values_of(field: str) -> Column:
+        return F.transform("rows", lambda row: row[field]).alias(field)
+
+    held = panel.groupBy("scope").agg(F.array_sort(F.collect_list(rows)).alias("rows"))
+    return held.select("scope", F.concat(F.lit(f'"{name}":'), F.to_json(F.struct(*map(values_of, fields)))).alias("chart"))
 
 
 def chart_documents(panels: dict[str, DataFrame]) -> DataFrame:
-    """Per scope, one JSON document of rank-ordered parallel arrays per chart."""
-    growth = panels["growth_trend"].withColumn("rank", F.col("release_year"))
-    charts = [
-        _arrays(panels["top_genres"], "genres", ["genre", "count", "avg_roi", "avg_rating"]),
-        _arrays(panels["roi_by_genre"], "roi_by_genre", ["genre", "avg_roi", "count"]),
-        _arrays(panels["top_languages"], "languages", ["language", "count"]),
-        _arrays(growth, "growth", ["release_year", "count", "avg_rating", "rolling"]),
-        _arrays(panels["top_titles"], "top_titles", ["title", "release_year", "popularity"]),
-    ]
-    doc = charts[0]
-    for part in charts[1:]:
-        doc = doc.join(part, "scope", "full_outer")
-    names = ["genres", "roi_by_genre", "languages", "growth", "top_titles"]
-    return doc.select("scope", F.to_json(F.struct(*names), {"ignoreNullFields": "false"}).alias("document"))
+    """Per scope, one JSON document with the parallel arrays of every panel that has rows for it."""
+    charts = reduce(DataFrame.union, (_chart(panel, name) for name, panel in panels.items()))
+    members = F.array_join(F.array_sort(F.collect_list("chart")), ",")
+    return charts.groupBy("scope").agg(F.concat(F.lit("{"), members, F.lit("}")).alias("document"))
 
 
 def export_json_job(spark: SparkSession, folder: str) -> DataFrame:
