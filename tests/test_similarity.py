@@ -1,5 +1,7 @@
 """Text index and recommendation behaviour on small made-up corpora."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -135,3 +137,38 @@ def test_approximate_neighbours_reach_most_of_the_exact_ones(spark):
     assert (found["similarity"] >= found["query_id"].map(least) - 1e-9).groupby(found["query_id"]).mean().mean() >= 0.9
     both = found.merge(exact, on=["query_id", "show_id", "title"])
     assert (both["similarity_x"] == both["similarity_y"]).all()
+
+
+def _made_up_titles(spark, draw, count):
+    words = ["The", "of", "Sea", "sea", "Ée", "100%", "a_b", "Red"]
+    titles = {" ".join(draw.choice(words, draw.integers(1, 5))) for _ in range(count)}
+    rows = [film(int(draw.integers(1, 40)), title=t, vote_average=str(draw.integers(1, 9))) for t in sorted(titles)]
+    return rows, clean_catalogue(catalogue(spark, rows), None)
+
+
+def test_titles_are_found_as_by_comparing_all(spark):
+    rows, clean = _made_up_titles(spark, np.random.default_rng(5), 80)
+    texts = ["sea", "SEA ", "e", "of the", "100%", "a_b", "the", "ée", "red sea", "none", "s_a", "e%d", "__"] * 2
+    docs = similarity.title_documents(clean)
+    asked = [(k, "recommend", t, None) for k, t in enumerate(texts)]
+    for r in similarity.resolve_titles(_queries(spark, asked), docs).collect():
+        q = texts[r.query_id].strip().lower()
+        held = [(f["title"].lower() != q, f["show_id"], f["title"]) for f in rows if q in f["title"].lower()]
+        assert (r.show_id, r.title) == (min(held)[1:] if held else (None, None))
+    lower = lambda t: "".join(c.lower() if c.isascii() else c for c in t)
+    found = {}
+    asked = [(k, "search", t, 3 + k // 13) for k, t in enumerate(texts)]
+    for r in similarity.search_titles(_queries(spark, asked), clean).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.title)
+    for k, _, text, n in asked:
+        like = re.compile("".join({"%": ".*", "_": "."}.get(c, re.escape(c)) for c in lower(text.strip())))
+        held = sorted((-int(f["vote_average"]), f["title"]) for f in rows if like.search(lower(f["title"])))
+        assert found.get(k, []) == [title for _, title in held[: n if len(text) > 1 else 0]]
+
+
+def test_a_lookup_makes_one_row_per_text_and_title(spark):
+    """Requests for one text, and its repeats within a title, do not multiply the rows."""
+    texts = spark.createDataFrame([("na",), ("ana",), ("",)], "q string")
+    titles = spark.createDataFrame([("banana",), ("nana",), ("b",)], "t string")
+    found = similarity.holding(texts, "q", titles, "t").collect()
+    assert sorted((r.q, r.t) for r in found) == [("ana", "banana"), ("ana", "nana"), ("na", "banana"), ("na", "nana")]
