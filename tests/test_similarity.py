@@ -172,3 +172,13 @@ def test_a_lookup_makes_one_row_per_text_and_title(spark):
     titles = spark.createDataFrame([("banana",), ("nana",), ("b",)], "t string")
     found = similarity.holding(texts, "q", titles, "t").collect()
     assert sorted((r.q, r.t) for r in found) == [("ana", "banana"), ("ana", "nana"), ("na", "banana"), ("na", "nana")]
+
+
+def test_seeds_are_copied_to_a_bounded_number_of_blocks(spark, monkeypatch):
+    assert neighbours._dealt(1_000_000)[0] <= 50 and neighbours._dealt(10_000_000)[0] <= 10_000_000 // neighbours.LARGEST_BLOCK + 1
+    rows = [(k, f"T{k}", [k % 3, 5], [0.6, 0.8]) for k in range(40)]
+    vectors = spark.createDataFrame(rows, "show_id long, title string, terms array<int>, weights array<double>")
+    found = lambda: sorted(map(tuple, neighbours.exact_neighbours(vectors, vectors, 40).collect()))
+    whole = found()
+    monkeypatch.setattr(neighbours, "BLOCK_SEEDS", 7)
+    assert found() == whole and len(whole) == 40 * 39
