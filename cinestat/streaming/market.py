@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cinestat import ALL_SCOPE
 from cinestat.functions.text import comma_tokens
 from cinestat.operators.cleaning import clean_catalogue
-from cinestat.sources.raw import CATALOGUE_SCHEMA
+from cinestat.sources.raw import CATALOGUE_SCHEMA, stream_parquet
 from cinestat.sources.store import TableStore
 from cinestat.streaming.viewing import keep_current
 
@@ -38,14 +38,15 @@ def market_figures(clean: DataFrame) -> DataFrame:
 
 
 def market_stream(spark: SparkSession, deliveries: str, pattern: str | None, store: TableStore, checkpoint: str,
-                  available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                  available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Start the query over the delivered catalogue files; ``pattern`` is the content filter.
 
     ``available_now`` counts what is there and stops; otherwise the query keeps
-    running on new files.
+    running on new files.  All new files are counted together unless
+    ``files_per_batch`` limits them.
     """
-    raw = spark.readStream.schema(CATALOGUE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    clean = clean_catalogue(raw.parquet(f"{deliveries.rstrip('/')}/catalogue*.parquet"), pattern)
+    raw = stream_parquet(spark, f"{deliveries.rstrip('/')}/catalogue*.parquet", CATALOGUE_SCHEMA, files_per_batch)
+    clean = clean_catalogue(raw, pattern)
     return keep_current(market_figures(clean), FIGURES, store, checkpoint, available_now)
 
 
