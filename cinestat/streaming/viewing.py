@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinestat.operators.cleaning import clean_engagement
-from cinestat.sources.raw import ENGAGEMENT_SCHEMA
+from cinestat.sources.raw import ENGAGEMENT_SCHEMA, stream_parquet
 from cinestat.sources.store import TableStore
 
 TOTALS = "viewing_by_genre"
@@ -31,19 +31,15 @@ def viewing_by_genre(clean_eng: DataFrame) -> DataFrame:
 
 
 def viewing_stream(spark: SparkSession, reports_path: str, store: TableStore, checkpoint: str,
-                   available_now: bool = True, files_per_batch: int = 1,
+                   available_now: bool = True, files_per_batch: int | None = None,
                    pattern: str = "engagement_report*.parquet") -> StreamingQuery:
     """Start the query over the report files, or table folders, that match ``pattern``.
 
     ``available_now`` counts what is there and stops; otherwise the query keeps
-    running on new files.
+    running on new files.  All new files are counted together unless
+    ``files_per_batch`` limits them.
     """
-    reports = (
-        spark.readStream.schema(ENGAGEMENT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{reports_path.rstrip('/')}/{pattern}")
-    )
-
+    reports = stream_parquet(spark, f"{reports_path.rstrip('/')}/{pattern}", ENGAGEMENT_SCHEMA, files_per_batch)
     return keep_current(viewing_by_genre(clean_engagement(reports)), TOTALS, store, checkpoint, available_now)
 
 

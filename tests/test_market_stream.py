@@ -1,6 +1,7 @@
 """Figures kept current over several deliveries equal those of a full build."""
 
 import os
+import tempfile
 
 import numpy as np
 import pytest
@@ -11,7 +12,9 @@ from cinestat.operators.stats import exact_percentile
 from cinestat.plans.inputs import Inputs
 from cinestat.sources.store import TableStore
 from cinestat.streaming.market import current_figures, market_stream
+from cinestat.streaming.viewing import TOTALS, viewing_stream
 from tests.conftest import data_dir
+from tests.fixtures import catalogue, engagement, film
 
 
 def test_deliveries_add_up_to_a_full_build(spark, scratch):
@@ -34,6 +37,19 @@ def test_deliveries_add_up_to_a_full_build(spark, scratch):
     assert all(found[k] == pytest.approx(want[k]) for k in want)
 
 
+def test_files_that_arrive_together_are_counted_together(spark, scratch):
+    landing = f"{scratch}/landing/catalogue.parquet"
+    catalogue(spark, [film(k) for k in range(12)]).repartition(6).write.parquet(landing)
+    engagement(spark, [{"title": f"T{k}", "report_period": "2024-H1", "primary_genre": "Drama"} for k in range(12)]).repartition(6).write.parquet(
+        f"{scratch}/landing/engagement_report.parquet")
+    store = TableStore(spark, f"{scratch}/store")
+    for start in (lambda at: market_stream(spark, f"{scratch}/landing", None, store, at), lambda at: viewing_stream(spark, f"{scratch}/landing", store, at)):
+        query = start(tempfile.mkdtemp(dir=scratch))
+        query.awaitTermination()
+        assert {p["batchId"] for p in query.recentProgress if p["numInputRows"]} == {0}
+    assert {r["count"] for r in current_figures(store).collect()} == {12} and store.read(TOTALS).first()["title_count"] == 12
+
+
 @pytest.mark.parametrize("share", [0.0, 0.5, 0.97, 1.0])
 def test_percentile_by_repeated_counts(spark, share):
     draw = np.random.default_rng(8)
