@@ -260,7 +260,9 @@ def insight_anova_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_insights_job(spark: SparkSession, folder: str) -> DataFrame:
-    rules = _market_rules(_clean(spark, folder))
+    # The rules read the rows many times over, so these are cleaned once and stored without their long texts.
+    rows = _clean(spark, folder).drop("description", "director", "cast")
+    rules = _market_rules(_written(spark, folder, "market_rows", rows))
     return _written(spark, folder, "market_insights", insights.market_insights(list(rules.values())))
 
 
