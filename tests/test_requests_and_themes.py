@@ -42,6 +42,14 @@ def test_unmet_requests_are_counted_over_both_kinds(spark):
     assert [tuple(r) for r in unmet.collect()] == [("slent river", 2, day(1), day(3))]
 
 
+def test_repeated_requests_are_met_or_counted_alike(spark):
+    clean = clean_catalogue(catalogue(spark, [film(k, title=f"Sea {k}") for k in range(1, 30)]), None)
+    day = datetime.datetime(2026, 1, 1)
+    asked = [(k, ("recommend", "search")[k % 2], ("sea", "SEA 7", "lake", "s_a", "l_ke")[k % 5], None, day) for k in range(100)]
+    unmet = requests.unmet_requests(spark.createDataFrame(asked, TITLE_QUERIES_SCHEMA), similarity.title_documents(clean), clean)
+    assert {r.query_text: r.requests for r in unmet.collect()} == {"lake": 20, "l_ke": 20, "s_a": 10}
+
+
 def test_themes_are_stable_and_no_worse_than_genres(spark):
     draw = np.random.default_rng(4)
     rows = []
