@@ -174,6 +174,17 @@ def test_a_lookup_makes_one_row_per_text_and_title(spark):
     assert sorted((r.q, r.t) for r in found) == [("ana", "banana"), ("ana", "nana"), ("na", "banana"), ("na", "nana")]
 
 
+def test_a_frequent_text_keeps_only_its_best_rated_matches(spark):
+    rows = [(f"Sea {k:03d}", 2000, float(k % 100) / 10, "Drama", "en") for k in range(400)] + [("Lake", 2000, 0.0, "Drama", "en")]
+    records = spark.createDataFrame(rows, "title string, release_year int, vote_average double, genres string, language string")
+    texts = spark.createDataFrame([("sea", "sea"), ("s_a", "s"), ("lake", "lake"), ("none", "none")], "_lq string, _needle string")
+    found = {}
+    for r in similarity.best_rated_matches(texts, records, 6).collect():
+        found.setdefault(r._lq, []).append((r.vote_average, r.title))
+    best = sorted((vote, title) for title, _, vote, *_ in rows if vote >= 9.8)
+    assert {text: sorted(held) for text, held in found.items()} == {"sea": best, "s_a": best, "lake": [(0.0, "Lake")]}
+
+
 def test_seeds_are_copied_to_a_bounded_number_of_blocks(spark, monkeypatch):
     assert neighbours._dealt(1_000_000)[0] <= 50 and neighbours._dealt(10_000_000)[0] <= 10_000_000 // neighbours.LARGEST_BLOCK + 1
     rows = [(k, f"T{k}", [k % 3, 5], [0.6, 0.8]) for k in range(40)]
