@@ -139,6 +139,35 @@ def test_approximate_neighbours_reach_most_of_the_exact_ones(spark):
     assert (both["similarity_x"] == both["similarity_y"]).all()
 
 
+def test_an_approximate_search_sends_seeds_to_few_regions(spark, monkeypatch):
+    """Titles of 40 made-up kinds; their number of regions grows, the visits do not."""
+    draw = np.random.default_rng(2)
+    rows = []
+    for k in range(1200):
+        terms = np.unique(np.append(k % 40, draw.integers(40, 90, 3)))
+        weights = np.where(terms < 40, 3.0, 1.0)
+        rows.append((k, f"T{k}", terms.tolist(), (weights / np.linalg.norm(weights)).tolist()))
+    vectors = spark.createDataFrame(rows, "show_id long, title string, terms array<int>, weights array<double>")
+    monkeypatch.setattr(neighbours, "LARGEST_REGION", 50)
+    monkeypatch.setattr(neighbours, "VISITS", 5)
+    leaders, followers = neighbours.leader_index(vectors)
+    sizes = [r["count"] for r in followers.groupBy("block").count().collect()]
+    assert len(sizes) == 25 and sum(sizes) == 1200 and max(sizes) <= 100
+    sent = []
+    nearest = neighbours.nearest
+    monkeypatch.setattr(neighbours, "nearest", lambda seeds, titles, n: sent.append(seeds.count()) or nearest(seeds, titles, n))
+    found = neighbours.approximate_neighbours(vectors.where("show_id < 100"), leaders, followers, 5).toPandas()
+    assert sent == [500] and not found.duplicated(["seed_id", "show_id"]).any()
+    full = np.zeros((1200, 90))
+    for k, (_, _, terms, weights) in enumerate(rows):
+        full[k, terms] = weights
+    cosines = full[:100] @ full.T
+    np.testing.assert_allclose(found["sim"], cosines[found["seed_id"], found["show_id"]], atol=1e-9)
+    np.fill_diagonal(cosines, 0)
+    best = found.sort_values("sim", ascending=False).groupby("seed_id").head(5)
+    assert (best["sim"] >= np.sort(cosines)[:, -5][best["seed_id"]] - 1e-9).sum() >= 0.9 * 500
+
+
 def _made_up_titles(spark, draw, count):
     words = ["The", "of", "Sea", "sea", "Ée", "100%", "a_b", "Red"]
     titles = {" ".join(draw.choice(words, draw.integers(1, 5))) for _ in range(count)}
