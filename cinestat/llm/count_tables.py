@@ -8,6 +8,7 @@ by the leading bits of its hashes.
 from __future__ import annotations
 
 import math
+import pickle
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -68,6 +69,21 @@ def load(folder: str, name: str) -> np.ndarray:
         return np.load(copy.name, mmap_mode="r")
 
 
+def save_object(folder: str, name: str, value: object) -> int:
+    """Write an object with each of its arrays in a file of its own; returns how many arrays there are."""
+    arrays: list[pickle.PickleBuffer] = []
+    rest = pickle.dumps(value, protocol=5, buffer_callback=arrays.append)
+    for k, part in enumerate([rest, *(a.raw() for a in arrays)]):
+        save(folder, f"{name}-{k}", np.frombuffer(part, np.uint8))
+    return len(arrays)
+
+
+def load_object(folder: str, name: str, arrays: int) -> object:
+    """An object from ``save_object``; its arrays are mapped, so all workers of a machine share them."""
+    rest, *parts = (load(folder, f"{name}-{k}") for k in range(arrays + 1))
+    return pickle.loads(rest, buffers=parts)
+
+
 class Tables:
     """A model's mapped arrays (its ``folder`` and ``part_bits``), opened part by part as words need them."""
 

@@ -10,6 +10,7 @@ largest weight, so blocks that cannot hold a near example are never scored.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinestat.llm.count_tables import Tables, document_frequencies
+from cinestat.llm.count_tables import Tables, document_frequencies, load_object, save_object
 from cinestat.llm.storage import stored
 from cinestat.llm.words import hashed_texts
 
@@ -197,32 +198,22 @@ def best_cut(shares: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> floa
     return float(shares[best] + shares[best + 1]) / 2
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from ``labels`` (id, toxic) and the matching ``docs`` (id, text).
+def learn(rows: list[tuple], folder: str, part_bits: int, texts: int, totals: dict[int, int]) -> ToxicityModel:
+    """The model of the examples ``rows`` (id, toxic, distinct words, their counts).
 
-    Examples are the ``MAX_EXAMPLES`` rows of each label with the smallest id
-    hash.  Document frequencies are taken over all ``docs``.  The share of toxic
-    votes that counts as one half is the one that best parts the examples, each
-    judged by the others.
+    ``totals`` has the number of labelled rows of each kind.
     """
-    labels = labels.where("toxic in (0, 1)")
-    totals = {row.toxic: row.n for row in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    chosen = [labels.where(F.col("toxic") == x).orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES) for x in (0, 1)]
-    examples = docs.join(stored(chosen[0].union(chosen[1]), "examples"), "id").select("id", "toxic", "text")
-    kind = docs.schema["id"].dataType.simpleString()
-    rows = examples.mapInArrow(_example_words, f"id {kind}, toxic int, words binary, counts binary").collect()
-    rows.sort(key=lambda row: (str(row.id), bytes(row.words)))
-
-    marks = np.array([row.toxic for row in rows], np.int64)
-    words, counts = (np.concatenate([np.zeros(0, t), *(np.frombuffer(row[c], t) for row in rows)]) for c, t in (("words", np.uint64), ("counts", np.int64)))
-    ends = np.cumsum([0, *(len(row.words) // 8 for row in rows)])
+    rows = sorted(rows, key=lambda row: (str(row[0]), row[2]))
+    marks = np.array([toxic for _, toxic, _, _ in rows], np.int64)
+    words, counts = (np.concatenate([np.zeros(0, t), *(np.frombuffer(row[k], t) for row in rows)]) for k, t in ((2, np.uint64), (3, np.int64)))
+    ends = np.cumsum([0, *(len(row[2]) // 8 for row in rows)])
     of = np.repeat(np.arange(len(rows)), np.diff(ends))
     terms, at = np.unique(words, return_inverse=True)
     sizes = np.bincount(marks, minlength=2)
     base_rate = totals.get(1, 0) / max(sum(totals.values()), 1)
-    model = ToxicityModel(*document_frequencies(docs), docs.count(), terms, emphasis(at, marks[of], len(terms), *sizes), base_rate)
+    model = ToxicityModel(folder, part_bits, texts, terms, emphasis(at, marks[of], len(terms), *sizes), base_rate)
     _, _, weights = model.weigh(Tables(model), words, counts, ends)
-    model.index, model.examples, model.toxic = BlockMaxIndex(of, at, weights), [row.id for row in rows], marks
+    model.index, model.examples, model.toxic = BlockMaxIndex(of, at, weights), [row[0] for row in rows], marks
 
     shares = np.full(len(rows), base_rate)
     for k, begun in enumerate(model.index.common_scores(at, weights, ends)):
@@ -236,21 +227,62 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return model
 
 
-def score(docs: DataFrame, model: ToxicityModel, *, id_column: str = "doc_id", text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class StoredModel:
+    """Where a ``ToxicityModel`` lies in the folder that all executors share."""
+
+    folder: str
+    name: str
+    arrays: int
+
+    def load(self) -> ToxicityModel:
+        return load_object(self.folder, self.name, self.arrays)
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> StoredModel:
+    """Learn from ``labels`` (id, toxic) and the matching ``docs`` (id, text).
+
+    Examples are the ``MAX_EXAMPLES`` rows of each label with the smallest id
+    hash.  Document frequencies are taken over all ``docs``.  The share of toxic
+    votes that counts as one half is the one that best parts the examples, each
+    judged by the others.  A task builds and stores the model, so the driver
+    never holds the examples.
+    """
+    labels = labels.where("toxic in (0, 1)")
+    totals = {row.toxic: row.n for row in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    chosen = [labels.where(F.col("toxic") == x).orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES) for x in (0, 1)]
+    examples = docs.join(stored(chosen[0].union(chosen[1]), "examples"), "id").select("id", "toxic", "text")
+    kind = docs.schema["id"].dataType.simpleString()
+    folder, part_bits = document_frequencies(docs)
+    texts = docs.count()
+
+    def store(rows: list[tuple]) -> tuple[str, int]:
+        name = f"toxicity-{uuid.uuid4().hex}"
+        return name, save_object(folder, name, learn(rows, folder, part_bits, texts, totals))
+
+    def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, arrays = store([row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)])
+        yield pa.record_batch([pa.array([name]), pa.array([arrays], pa.int32())], ["name", "arrays"])
+
+    words = examples.mapInArrow(_example_words, f"id {kind}, toxic int, words binary, counts binary")
+    found = words.repartition(1).mapInArrow(built, "name string, arrays int").first()
+    return StoredModel(folder, *(found or store([])))  # Spark may skip the task if there are no examples
+
+
+def score(docs: DataFrame, model: StoredModel, *, id_column: str = "doc_id", text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``toxicity`` (0 to 1) and its ``evidence`` to the id or the ``keep`` columns.
 
     The whole text counts.  A text without any word of the examples, also an
     empty or NULL one, gets the share of toxic texts among all labelled ones.
     Columns of the added names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     keep = [c for c in keep or [id_column] if c not in ("toxicity", "evidence")]
     rows = docs.select(*keep) if text_column in keep else docs.select(*keep, text_column)
     place = rows.columns.index(text_column)
     id_type = docs.schema[id_column].dataType.simpleString()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
+        own = model.load()
         tables = Tables(own)
         for batch in batches:
             found = []

@@ -1,6 +1,7 @@
 """Corpus operators against plain Python versions, on small made-up rows with odd cases."""
 
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -240,6 +241,19 @@ def test_one_insult_in_a_long_clean_text_is_not_toxic(spark):
     assert found[900] < 0.5 <= found[901]
 
 
+def test_toxicity_examples_stay_out_of_the_driver(spark):
+    """Made-up texts with 600,000 different words in all, which would take 30 MB and more."""
+    docs = spark.range(300).selectExpr("id", "concat_ws(' ', transform(sequence(1, 2000), x -> concat('w', 2000 * id + x))) as text")
+    labels = spark.range(300).selectExpr("id", "cast(id % 2 as int) as toxic")
+    tracemalloc.start()
+    try:
+        model = toxicity.fit(docs, labels)
+        assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    finally:
+        tracemalloc.stop()
+    assert len(model.load().terms) == 600_000
+
+
 def test_byte_scores_do_not_depend_on_neighbours():
     scorer = byte_classifier.ByteScorer(byte_classifier._start(0))
     texts = ["abc", "", "hello world " * 100, "x" * 256, "y" * 257, None]
